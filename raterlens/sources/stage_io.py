@@ -15,14 +15,19 @@ from pyspark.sql import types as T
 
 from raterlens.session import stage_dir
 
+# A null marker no text carries: a lone NUL character.  With every field
+# quoted, an empty string is written as "" and a null as this marker.
+CSV_NULL = "\u0000"
+
 # CSV options that make a header CSV an exact round trip of string data:
-# RFC 4180 doubled quotes, quoted empty strings, unquoted nulls, embedded
+# RFC 4180 doubled quotes, distinct empty strings and nulls, embedded
 # newlines, and no trimming of leading or trailing spaces.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
+    "nullValue": CSV_NULL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -32,6 +37,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": CSV_NULL,
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
