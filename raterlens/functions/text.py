@@ -1,10 +1,13 @@
-"""Text measures with one explicit Unicode whitespace class.
-
-Java's and RE2's ``\\s`` only cover ASCII whitespace, so the class is spelt
-out: the ASCII controls Python treats as whitespace, next line, no-break
-space and the Unicode space, line and paragraph separators (ideographic
-space included).  The pattern uses ``\\x{...}`` escapes, which both Spark
-(Java) and DuckDB (RE2) understand.
+"""Text measures with Unicode whitespace.
+
+Words are maximal runs of characters outside Unicode's White_Space
+property: tab, line feed, vertical tab, form feed, carriage return, space,
+next line, no-break space, ogham space mark, the spaces U+2000 to U+200A,
+line and paragraph separators, narrow no-break space, medium mathematical
+space and ideographic space.  Spark evaluates ``(?U)\\S+`` (Java's Unicode
+mode), which is that class and runs several times faster than the same
+class spelt out; ``WHITESPACE_CLASS`` spells it out for engines without
+such a mode.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITESPACE_CLASS = (
-    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-WORD_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+WORD_PATTERN = r"(?U)\S+"
 
 
 def char_len(text: Column) -> Column:

@@ -11,7 +11,7 @@ map-side before the single shuffle.  Null indicators count as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raterlens.functions.entropy import set_entropy, shannon_entropy
@@ -114,18 +114,16 @@ def item_features(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Data
     Features are computed over all of an item's rows whatever their group;
     an item whose rows name two groups (for example two letter cases)
     gives two rows with equal features, and a null group is a group of its
-    own.  One shuffle on the item key: the group set rides along in the
-    same aggregate (a struct keeps a null group in the set).
+    own.  The vote sums are first aggregated per (item, group), combined
+    map-side before the shuffle so that even a very hot key moves one row
+    per task; the few rows of an item are then summed with a window over
+    the item.  Every buffer is numeric, so both steps stay in codegen.
     """
-    per_item = ann.groupBy(ITEM).agg(
-        *vote_aggregates(taxonomy),
-        F.collect_set(F.struct(F.col(GROUP))).alias("_groups"),
-    )
-    return per_item.select(
-        ITEM,
-        F.inline("_groups"),
-        *features_from_votes(taxonomy),
-    )
+    per_pair = ann.groupBy(ITEM, GROUP).agg(*vote_aggregates(taxonomy))
+    item = Window.partitionBy(ITEM)
+    sums = ["_n", "_flagged"] + [_votes_column(l) for l in taxonomy.labels]
+    per_item = per_pair.select(ITEM, GROUP, *[F.sum(c).over(item).alias(c) for c in sums])
+    return per_item.select(ITEM, GROUP, *features_from_votes(taxonomy))
 
 
 def multilabel_unclear(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

@@ -81,35 +81,48 @@ def assignment_coverage(features: DataFrame, assignments: DataFrame) -> DataFram
     )
 
 
-def cluster_distinctiveness(labelled: DataFrame, cols: Sequence[str] = PROFILE_FEATURES, weak: float = 0.1) -> DataFrame:
-    """z of each cluster's feature means against all labelled rows of its k.
+def group_sums(features: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per group: row count and the sum of each feature (the only pass over item rows)."""
+    return features.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols]
+    )
+
 
-    z = (cluster mean - overall mean) / overall sample std, 2 decimals;
-    rows with a null cluster count in the overall statistics.
+def cluster_distinctiveness(
+    features: DataFrame, assignments: DataFrame, ks: Sequence[int], cols: Sequence[str] = PROFILE_FEATURES,
+    weak: float = 0.1,
+) -> DataFrame:
+    """z of each cluster's feature means against all item rows, for each k.
+
+    z = (cluster mean - overall mean) / overall sample std, 2 decimals.
+    Every item row is a labelled row of every k (a null cluster included),
+    so the overall statistics are one aggregate over the items; cluster
+    means come from per-group sums joined to the (small) assignment table.
     """
-    vals = [F.col(c).cast("double").alias(c) for c in cols]
-    base = labelled.select("k", "cluster", *vals)
-    overall = base.groupBy("k").agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols]
-    )
-    per_cluster = base.filter(F.col("cluster").isNotNull()).groupBy("k", "cluster").agg(
-        *[F.avg(c).alias(f"_c_{c}") for c in cols]
+    overall = features.agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
+        *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols],
+    ).first()
+    sums = group_sums(features, cols).filter(F.col(GROUP).isNotNull())
+    per_cluster = join_small(sums, assignments_for(assignments, ks), GROUP, "inner").groupBy("k", "cluster").agg(
+        *[(F.sum(f"_s_{c}") / F.sum("_n")).alias(f"_c_{c}") for c in cols]
     )
-    joined = per_cluster.join(overall, "k", "inner")
     rows = []
     for c in cols:
-        z = F.when(
-            F.col(f"_s_{c}").isNull() | (F.col(f"_s_{c}") == 0), F.lit(None).cast("double")
-        ).otherwise(F.round((F.col(f"_c_{c}") - F.col(f"_m_{c}")) / F.col(f"_s_{c}"), 2))
+        mean, std = overall[f"_m_{c}"], overall[f"_s_{c}"]
+        if std is None or std == 0 or mean is None:
+            z = F.lit(None).cast("double")
+        else:
+            z = F.round((F.col(f"_c_{c}") - F.lit(float(mean))) / F.lit(float(std)), 2)
         rows.append(F.struct(F.lit(c).alias("feature"), z.alias("z")))
-    long = joined.select("k", "cluster", F.inline(F.array(*rows)))
+    long = per_cluster.select("k", "cluster", F.inline(F.array(*rows)))
     direction = (
         F.when(F.col("z").isNull(), F.lit(None).cast("string"))
         .when(F.abs(F.col("z")) < weak, F.lit("weak"))
         .when(F.col("z") > 0, F.lit("high"))
         .otherwise(F.lit("low"))
     )
-    return long.select("k", "cluster", "feature", "z", direction.alias("direction"))
+    return long.select(F.col("k").cast("int").alias("k"), "cluster", "feature", "z", direction.alias("direction"))
 
 
 def cluster_members(labelled: DataFrame, preview: int = 25) -> DataFrame:
@@ -162,10 +175,15 @@ def cluster_pairings(flows: DataFrame) -> DataFrame:
 
 
 def cluster_feature_means(features: DataFrame, assignments: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Per (k, cluster): item rows and the mean of each feature (the cluster centroids)."""
-    joined = join_small(features, assignments.select("k", GROUP, "cluster"), GROUP, "inner")
+    """Per (k, cluster): item rows and the mean of each feature (the cluster centroids).
+
+    Items are reduced to per-group sums before the join, so the join and
+    the final aggregate see groups x clusterings, not items.
+    """
+    sums = group_sums(features, cols).filter(F.col(GROUP).isNotNull())
+    joined = join_small(sums, assignments.select("k", GROUP, "cluster"), GROUP, "inner")
     return joined.groupBy("k", "cluster").agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]
+        F.sum("_n").alias("n_rows"), *[(F.sum(f"_s_{c}") / F.sum("_n")).alias(c) for c in cols]
     )
 
 

@@ -12,17 +12,21 @@ from raterlens.operators import sampling as smp
 from raterlens.operators.features import item_features as item_features_op
 from raterlens.operators.reports import attach_clusters as attach_op
 from raterlens.session import stage_dir
-from raterlens.sources.stage_io import write_table
+from raterlens.sources.stage_io import store, write_table
 from raterlens.sources.tables import TableSet
 
 MODEL_KS = (3, 4)
 
 
 def labelled_with_cluster(spark: SparkSession, root: str, ks: Sequence[int] = MODEL_KS) -> DataFrame:
-    """Labelled item rows (item features + stored cluster) that have a cluster."""
+    """Labelled item rows (item features + stored cluster) that have a cluster.
+
+    Stored as a stage table: the model-input jobs read it several times
+    (constant columns, scaler statistics, the rows themselves).
+    """
     tables = TableSet(spark, root)
     labelled = attach_op(item_features_op(tables.ratings(), tables.taxonomy()), tables.group_clusters(), ks)
-    return labelled.filter(F.col("cluster").isNotNull())
+    return store(labelled.filter(F.col("cluster").isNotNull()), spark, "labelled_items")
 
 
 def drop_constant_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -172,11 +172,15 @@ def assignment_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_distinctiveness(spark: SparkSession, root: str) -> DataFrame:
-    return rep.cluster_distinctiveness(attach_clusters_table(spark, root, REPORT_KS))
+    tables = TableSet(spark, root)
+    return rep.cluster_distinctiveness(_features(tables), tables.group_clusters(), REPORT_KS)
 
 
 def cluster_members(spark: SparkSession, root: str) -> DataFrame:
-    return rep.cluster_members(attach_clusters_table(spark, root, REPORT_KS))
+    """Sorted member groups per cluster; items are reduced to their distinct groups first."""
+    tables = TableSet(spark, root)
+    groups = _features(tables).select(GROUP).distinct()
+    return rep.cluster_members(rep.attach_clusters(groups, tables.group_clusters(), REPORT_KS))
 
 
 def member_list_files(spark: SparkSession, root: str, out_dir: str | None = None, prefix: str = "r/") -> DataFrame:

@@ -1,6 +1,6 @@
 -- Missing values per column of the raw table, plus the total.
 WITH cols AS (
-    SELECT column_name AS "column", (row_number() OVER ())::INTEGER AS column_pos FROM (DESCRIBE ratings)
+    SELECT column_name AS "column", (row_number() OVER ())::INTEGER AS column_pos, column_type FROM (DESCRIBE ratings)
 ),
 counts AS (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ratings) ON COLUMNS(*) INTO NAME "column" VALUE n
