@@ -38,12 +38,12 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_source(spark: SparkSession, path: str):
-    """A file-stream reader over ``path``: a folder of Parquet files, or one file.
+    """A file-stream reader over ``path``: a folder or glob of Parquet files, or one file.
 
     A single file is streamed as its folder filtered to that file name.
     """
     reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if _is_directory(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_directory(spark, path):
         return reader, path
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name), folder
