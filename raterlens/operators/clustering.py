@@ -312,26 +312,12 @@ def _fit_once(data: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter:
     return model.summary.trainingCost, model
 
 
-def kmeans_fit(
-    vectors: DataFrame, cols: Sequence[str], k: int, restarts: int = 10, seed: int = 42,
-    max_iter: int = 300, tol: float = 1e-4, group: str = GROUP, refine_iter: int = 100,
-    parallelism: int = 8,
-) -> DataFrame:
-    """Best of ``restarts`` MLlib k-means fits by cost; returns (group, cluster).
+def _refine(data: DataFrame, model, cols: Sequence[str], k: int, group: str, refine_iter: int) -> DataFrame:
+    """Lloyd steps from a fitted model until every point is nearest its own cluster mean.
 
-    The winning assignment is refined by Lloyd steps until every point is
-    nearest its own cluster mean; clusters are then numbered by their
-    smallest member name.  Only centres reach the driver.
+    Clusters are then numbered by their smallest member name.
     """
-    from pyspark.ml.feature import VectorAssembler
-
-    data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vectors).select(group, *cols, "_features")
-    data = data.persist()
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fits = list(pool.map(lambda s: _fit_once(data, cols, k, seed + s, max_iter, tol), range(restarts)))
-    best = min(fits, key=lambda f: f[0])[1]
-    assigned = best.transform(data).select(group, *cols, F.col("cluster").cast("int"))
-    assigned = assigned.persist()
+    assigned = model.transform(data).select(group, *cols, F.col("cluster").cast("int")).persist()
     for step in range(refine_iter):
         centers = _centers(assigned, cols, k)
         if centers is None:
@@ -346,10 +332,50 @@ def kmeans_fit(
         assigned = moved
         if changed == 0:
             break
-    data.unpersist()
     first = assigned.groupBy("cluster").agg(F.min(group).alias("_first"))
     renumber = first.select(
-        "cluster",
-        (F.dense_rank().over(Window.orderBy("_first")) - 1).cast("int").alias("_new"),
+        "cluster", (F.dense_rank().over(Window.orderBy("_first")) - 1).cast("int").alias("_new"),
     )
     return assigned.join(renumber, "cluster").select(group, F.col("_new").alias("cluster"))
+
+
+def kmeans_many(
+    vectors: DataFrame, cols: Sequence[str], ks: Sequence[int], restarts: int = 10, seed: int = 42,
+    max_iter: int = 300, tol: float = 1e-4, group: str = GROUP, refine_iter: int = 100,
+    parallelism: int = 8,
+) -> dict[int, DataFrame]:
+    """Best of ``restarts`` MLlib k-means fits by cost for every k; returns k -> (group, cluster).
+
+    ``tol`` bounds the total squared centre shift relative to the mean
+    column variance; MLlib bounds each centre's own shift, so it gets the
+    square root of that bound.  The Lloyd refinement afterwards runs until
+    no assignment changes.  All (k, restart) fits are independent jobs on
+    one cached input, submitted together from a thread pool; only centres
+    reach the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vectors).select(group, *cols, "_features")
+    data = data.persist()
+    variances = data.agg(*[F.var_pop(c) for c in cols]).first()
+    mean_var = float(np.mean([v or 0.0 for v in variances])) if cols else 0.0
+    tol = math.sqrt(tol * mean_var) if mean_var > 0 else tol
+    jobs = [(k, seed + s) for k in ks for s in range(restarts)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = list(pool.map(lambda job: (job[0],) + _fit_once(data, cols, job[0], job[1], max_iter, tol), jobs))
+    best: dict[int, tuple[float, object]] = {}
+    for k, cost, model in fits:
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, model)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        refined = list(pool.map(lambda k: (k, _refine(data, best[k][1], cols, k, group, refine_iter)), list(ks)))
+    return dict(refined)
+
+
+def kmeans_fit(
+    vectors: DataFrame, cols: Sequence[str], k: int, restarts: int = 10, seed: int = 42,
+    max_iter: int = 300, tol: float = 1e-4, group: str = GROUP, refine_iter: int = 100,
+    parallelism: int = 8,
+) -> DataFrame:
+    """Best of ``restarts`` MLlib k-means fits by cost for one k: (group, cluster)."""
+    return kmeans_many(vectors, cols, [k], restarts, seed, max_iter, tol, group, refine_iter, parallelism)[k]

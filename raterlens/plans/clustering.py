@@ -126,10 +126,8 @@ def kmeans_sweep(
 ) -> DataFrame:
     """k-means on scaled community vectors for each k, best of the restarts by inertia."""
     scaled = store(clu.standardize_vectors(_stored_vectors(spark, root), VECTOR_COLUMNS), spark, "scaled_vectors")
-    parts = []
-    for k in ks:
-        assigned = clu.kmeans_fit(scaled, VECTOR_COLUMNS, k, restarts=restarts, seed=seed)
-        parts.append(assigned.select(F.lit(k).cast("int").alias("k"), GROUP, "cluster"))
+    fitted = clu.kmeans_many(scaled, VECTOR_COLUMNS, list(ks), restarts=restarts, seed=seed)
+    parts = [a.select(F.lit(k).cast("int").alias("k"), GROUP, "cluster") for k, a in fitted.items()]
     assignments = parts[0]
     for p in parts[1:]:
         assignments = assignments.unionByName(p)
