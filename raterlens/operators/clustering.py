@@ -369,6 +369,7 @@ def kmeans_many(
             best[k] = (cost, model)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         refined = list(pool.map(lambda k: (k, _refine(data, best[k][1], cols, k, group, refine_iter)), list(ks)))
+    data.unpersist()
     return dict(refined)
 
 

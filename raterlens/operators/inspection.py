@@ -95,8 +95,10 @@ def caption(text_col: str = "text", width: int = 80):
     )
 
 
-def inspect_items(lookup: DataFrame, width: int = 80) -> DataFrame:
-    return lookup.select(ITEM, caption("text", width).alias("caption"))
+def inspect_items(lookup: DataFrame, width: int = 80, ids: DataFrame | None = None) -> DataFrame:
+    """Caption items of the lookup table, all of them or those listed in ``ids`` (a semi join)."""
+    rows = lookup if ids is None else lookup.join(ids.select(ITEM), ITEM, "left_semi")
+    return rows.select(ITEM, caption("text", width).alias("caption"))
 
 
 def predictions_wide(predictions: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:

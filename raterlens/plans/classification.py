@@ -30,6 +30,7 @@ def labelled_with_cluster(spark: SparkSession, root: str, ks: Sequence[int] = MO
 
 
 def drop_constant_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per k: labelled-table columns with at most one distinct value, dropped before training."""
     return smp.constant_columns(labelled_with_cluster(spark, root))
 
 
@@ -40,22 +41,27 @@ def feature_matrix_table(spark: SparkSession, root: str, ks: Sequence[int] = MOD
 
 
 def model_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Model input per labelled item: the kept features as an array, their names and the target."""
     return feature_matrix_table(spark, root)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Class-proportional 90/10 train/test split in a reproducible hash order."""
     return smp.stratified_split(feature_matrix_table(spark, root))
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five class-balanced cross-validation folds of the train rows."""
     return smp.stratified_folds(stratified_split(spark, root))
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Class counts in the train and test splits per k."""
     return smp.class_distribution(stratified_split(spark, root))
 
 
 def scaled_model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Model features standardised with train-only statistics."""
     matrix = feature_matrix_table(spark, root)
     scaled, _ = smp.scaled_inputs(matrix, smp.stratified_split(matrix))
     return scaled
@@ -67,25 +73,30 @@ def _holdout(spark: SparkSession, root: str):
 
 
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and macro / weighted precision, recall and F1 of each stored model."""
     truth, preds = _holdout(spark, root)
     return ev.classification_metrics(ev.holdout_pairs(truth, preds), ["k", "model"])
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Actual x predicted counts per stored model and k, zero cells kept."""
     truth, preds = _holdout(spark, root)
     return ev.confusion_matrix(ev.holdout_pairs(truth, preds), ["k", "model"])
 
 
 def metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    """Test metrics per model as three-decimal display strings."""
     return ev.metrics_table(holdout_metrics(spark, root))
 
 
 def compare_to_chance(spark: SparkSession, root: str) -> DataFrame:
+    """Macro precision, recall and F1 against uniform chance and the majority share."""
     truth, _ = _holdout(spark, root)
     return ev.compare_to_chance(holdout_metrics(spark, root), truth)
 
 
 def prediction_correctness(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored prediction flagged right or wrong."""
     truth, preds = _holdout(spark, root)
     return ev.prediction_correctness(truth, preds)
 
@@ -133,6 +144,7 @@ def read_metrics_document(spark: SparkSession, path: str) -> DataFrame:
 
 
 def metrics_document_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Nested per-k metric documents written, read back and flattened."""
     metrics = ev.metrics_long(holdout_metrics(spark, root), ["k", "model"]).withColumn("split", F.lit("test"))
     out = out_dir or stage_dir(spark, "metrics_documents")
     write_metrics_document(metrics.select("k", "model", "split", "metric", "value"), out)

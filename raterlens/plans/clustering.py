@@ -44,6 +44,7 @@ def _stored_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardized_group_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Complete group vectors scaled to zero mean and unit population variance."""
     return clu.standardize_vectors(_stored_vectors(spark, root), VECTOR_COLUMNS)
 
 
@@ -75,6 +76,7 @@ def rescore_clusterings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_k(spark: SparkSession, root: str) -> DataFrame:
+    """The stored clustering with the highest unscaled silhouette (smallest k on ties)."""
     return clu.best_k(rescore_table(spark, root), "silhouette_raw")
 
 
@@ -142,6 +144,7 @@ def kmeans_sweep(
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Number of groups in each stored cluster, for every k."""
     return rep.cluster_sizes(TableSet(spark, root).group_clusters())
 
 
@@ -165,11 +168,13 @@ def attach_clusters(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def assignment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per k: item rows without a cluster and how the assignments cover the item groups."""
     tables = TableSet(spark, root)
     return rep.assignment_coverage(_features(tables), tables.group_clusters())
 
 
 def cluster_distinctiveness(spark: SparkSession, root: str) -> DataFrame:
+    """z-scores of each cluster's mean features against all items, with direction, for k = 3 and 4."""
     tables = TableSet(spark, root)
     return rep.cluster_distinctiveness(_features(tables), tables.group_clusters(), REPORT_KS)
 
@@ -201,13 +206,16 @@ def member_list_files(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def cluster_flows(spark: SparkSession, root: str, k_from: int = 3, k_to: int = 4) -> DataFrame:
+    """Groups moving between the clusters of two stored clusterings."""
     return rep.cluster_flows(TableSet(spark, root).group_clusters(), k_from, k_to)
 
 
 def cluster_pairings(spark: SparkSession, root: str, k_from: int = 3, k_to: int = 4) -> DataFrame:
+    """Clusters of two clusterings matched by mutual largest overlap."""
     return rep.cluster_pairings(cluster_flows(spark, root, k_from, k_to))
 
 
 def cluster_feature_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored cluster: item count and mean of each item feature."""
     tables = TableSet(spark, root)
     return rep.cluster_feature_means(_features(tables), tables.group_clusters())

@@ -48,26 +48,31 @@ def feature_integration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multilabel_unclear(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: labels chosen by any row, whether any row is flagged unclear, and the flagged share."""
     _, ann, tax = load(spark, root)
     return feat.multilabel_unclear(ann, tax)
 
 
 def entropy_valence(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: entropy of the chosen-label set and of its spread over the valence buckets."""
     _, ann, tax = load(spark, root)
     return feat.entropy_valence(ann, tax)
 
 
 def disagreement_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: share of the labels chosen by some but not all of its rows."""
     _, ann, tax = load(spark, root)
     return feat.disagreement_scores(ann, tax)
 
 
 def label_union(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and label: 1 when any of the item's rows chose the label."""
     _, ann, tax = load(spark, root)
     return feat.label_union(ann, tax)
 
 
 def label_intersection(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and label: 1 when every one of the item's rows chose the label."""
     _, ann, tax = load(spark, root)
     return feat.label_intersection(ann, tax)
 
@@ -89,6 +94,7 @@ def label_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labels_per_annotation(spark: SparkSession, root: str) -> DataFrame:
+    """Per annotation row: how many emotion labels the rater chose."""
     _, ann, tax = load(spark, root)
     return ann.select("comment_id", "rater_id", n_labels(tax.labels).alias("n_labels"))
 
@@ -104,8 +110,10 @@ def text_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (item, group) pairs of the annotation table."""
     return feat.item_groups(TableSet(spark, root).ratings())
 
 
 def flags_as_integers(spark: SparkSession, root: str) -> DataFrame:
+    """Item features with the unclear flag as 0/1 for numeric aggregation."""
     return feat.flags_as_integers(item_features_table(spark, root))

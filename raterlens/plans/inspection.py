@@ -15,16 +15,19 @@ HOLDOUT_KS = (3, 4)
 
 
 def label_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Per annotation row: the chosen label names joined into one readable string."""
     tables = TableSet(spark, root)
     return insp.label_strings(tables.ratings(), tables.taxonomy())
 
 
 def annotator_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: text and group of its first row and the first three raters' label strings."""
     tables = TableSet(spark, root)
     return insp.annotator_slots(tables.ratings(), tables.taxonomy())
 
 
 def raters_agree(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: whether all rows, and whether the three rater slots, carry the same label set."""
     tables = TableSet(spark, root)
     return insp.raters_agree(tables.ratings(), tables.taxonomy())
 
@@ -38,10 +41,12 @@ def csv_stage_round_trip(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def holdout_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct holdout item ids of the k = 3 and k = 4 holdouts."""
     return insp.holdout_ids(TableSet(spark, root).holdout_truth(), HOLDOUT_KS)
 
 
 def restrict_to_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation rows of holdout items, the input of the text lookup."""
     tables = TableSet(spark, root)
     tax = tables.taxonomy()
     rows = insp.restrict_to_items(tables.ratings(), insp.holdout_ids(tables.holdout_truth(), HOLDOUT_KS))
@@ -62,10 +67,12 @@ def text_lookup(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 
 
 def inspect_items(spark: SparkSession, root: str) -> DataFrame:
+    """Caption of each holdout item: its id and the first 80 characters of its text."""
     return insp.inspect_items(text_lookup_table(spark, root))
 
 
 def inference_view(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout items with features, true cluster, text, rater labels and each model's prediction side by side."""
     tables = TableSet(spark, root)
     features = item_features_op(tables.ratings(), tables.taxonomy())
     labelled = attach_op(features, tables.group_clusters(), HOLDOUT_KS)

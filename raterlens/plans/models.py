@@ -10,26 +10,29 @@ from raterlens.operators import models as mdl
 from raterlens.operators import sampling as smp
 from raterlens.plans.classification import MODEL_KS, labelled_with_cluster, write_metrics_document
 from raterlens.session import stage_dir
-from raterlens.sources.stage_io import write_table
+from raterlens.sources.stage_io import store, write_table
 
 KEYS = ["k", "comment_id", "subreddit"]
 
 
 class Prepared:
-    """Labelled rows turned into model inputs: kept features, split, scaled, folds."""
+    """Labelled rows turned into model inputs: kept features, split, scaled, folds.
+
+    The inputs are written once as stage tables, so the many fits that read
+    them neither recompute the feature pipeline nor hold cached blocks.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         labelled = labelled_with_cluster(spark, root, MODEL_KS)
         constant = smp.constant_columns(labelled)
         self.kept = smp.kept_features(constant, MODEL_KS)
-        matrix = smp.feature_matrix(labelled, self.kept)
-        split = smp.stratified_split(matrix)
+        matrix = store(smp.feature_matrix(labelled, self.kept), spark, "model_matrix")
+        split = store(smp.stratified_split(matrix), spark, "model_split")
         scaled, self.scaler = smp.scaled_inputs(matrix, split)
-        folds = smp.stratified_folds(split).select(*KEYS, "fold")
-        self.matrix = matrix.persist()
+        self.matrix = matrix
         self.split = split
-        self.scaled = scaled.persist()
-        self.folds = folds
+        self.scaled = store(scaled, spark, "model_inputs")
+        self.folds = store(smp.stratified_folds(split).select(*KEYS, "fold"), spark, "model_folds")
         self.ks = [k for k in MODEL_KS if self.scaled.filter(F.col("k") == k).limit(1).count() > 0]
 
     def train(self, k: int) -> DataFrame:

@@ -14,6 +14,7 @@ from raterlens.sources.tables import TableSet
 
 
 def table_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count and column names of the raw table and of the item features."""
     tables = TableSet(spark, root)
     raw = tables.ratings(rename=False)
     features = item_features_op(tables.ratings(), tables.taxonomy())
@@ -21,58 +22,70 @@ def table_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (null or NaN) per column of the raw table, plus a total."""
     return prof.null_counts(TableSet(spark, root).ratings(rename=False))
 
 
 def describe_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of text lengths, labels per row and raters per item."""
     tables = TableSet(spark, root)
     return prof.describe_annotations(tables.ratings(), tables.taxonomy())
 
 
 def word_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of words per row's text in 50 equal-width bins."""
     ann = TableSet(spark, root).ratings()
     values = ann.filter(F.col("text").isNotNull()).select(word_len(F.col("text")).alias("value"))
     return prof.histogram(values, 50)
 
 
 def label_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of labels chosen per row in 10 equal-width bins."""
     tables = TableSet(spark, root)
     values = tables.ratings().select(n_labels(tables.taxonomy().labels).alias("value"))
     return prof.histogram(values, 10)
 
 
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The five texts repeated on the most rows."""
     return prof.duplicate_texts(TableSet(spark, root).ratings())
 
 
 def label_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Votes per label, ranked, with the ten most chosen emotions marked."""
     tables = TableSet(spark, root)
     return prof.label_frequency(tables.ratings(), tables.taxonomy())
 
 
 def labels_per_annotation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows per count of chosen emotions."""
     tables = TableSet(spark, root)
     rows = tables.ratings().select(n_labels(tables.taxonomy().labels).alias("n_labels"))
     return prof.value_counts(rows, "n_labels")
 
 
 def unclear_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows per value of the unclear flag, null included."""
     return prof.value_counts(TableSet(spark, root).ratings(), "example_very_unclear")
 
 
 def raters_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """Number of items per count of distinct raters."""
     return prof.raters_per_item(TableSet(spark, root).ratings())
 
 
 def unclear_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of rows flagged very unclear."""
     return prof.unclear_rate(TableSet(spark, root).ratings())
 
 
 def top_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 groups with the most distinct items."""
     return prof.top_groups(TableSet(spark, root).ratings())
 
 
 def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct keys for the keys of the main tables."""
     tables = TableSet(spark, root)
     ann = tables.ratings()
     features = item_features_op(ann, tables.taxonomy())
@@ -86,11 +99,13 @@ def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row profile: rows, items, raters, groups, rows per item, unclear share, neutral and empty rows."""
     tables = TableSet(spark, root)
     return prof.annotation_summary(tables.ratings(), tables.taxonomy())
 
 
 def ratings_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the raw table's known defects, one row per check."""
     tables = TableSet(spark, root)
     assigned = tables.group_clusters().filter(F.col("k") == 4)
     return prof.quality_report(tables.ratings(), assigned, tables.taxonomy())
