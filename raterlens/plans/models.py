@@ -29,10 +29,11 @@ class Prepared:
         matrix = store(smp.feature_matrix(labelled, self.kept), spark, "model_matrix")
         split = store(smp.stratified_split(matrix), spark, "model_split")
         scaled, self.scaler = smp.scaled_inputs(matrix, split)
+        self.spark = spark
         self.matrix = matrix
         self.split = split
         self.scaled = store(scaled, spark, "model_inputs")
-        self.folds = store(smp.stratified_folds(split).select(*KEYS, "fold"), spark, "model_folds")
+        self._folds = None
         self.ks = [k for k in MODEL_KS if self.scaled.filter(F.col("k") == k).limit(1).count() > 0]
 
     def train(self, k: int) -> DataFrame:
@@ -41,6 +42,13 @@ class Prepared:
     def test(self, k: int) -> DataFrame:
         return self.scaled.filter((F.col("k") == k) & (F.col("split") == "test"))
 
+    @property
+    def folds(self) -> DataFrame:
+        """Fold of every train row, stored on first use (only cross-validation needs it)."""
+        if self._folds is None:
+            self._folds = store(smp.stratified_folds(self.split).select(*KEYS, "fold"), self.spark, "model_folds")
+        return self._folds
+
     def fold_rows(self) -> DataFrame:
         train = self.scaled.filter(F.col("split") == "train")
         return train.join(self.folds, KEYS, "inner")
