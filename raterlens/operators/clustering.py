@@ -317,19 +317,19 @@ def _refine(data: DataFrame, model, cols: Sequence[str], k: int, group: str, ref
 
     Clusters are then numbered by their smallest member name.
     """
-    assigned = model.transform(data).select(group, *cols, F.col("cluster").cast("int")).persist()
+    cached = model.transform(data).select(group, *cols, F.col("cluster").cast("int")).persist()
+    assigned = cached
     for step in range(refine_iter):
         centers = _centers(assigned, cols, k)
         if centers is None:
             break
-        moved = assigned.select(group, *cols, _nearest(cols, centers).alias("cluster"))
+        moved = assigned.select(group, *cols, F.col("cluster").alias("_old"), _nearest(cols, centers).alias("cluster"))
         # Cut the lineage now and then so a lost executor never replays the whole loop.
         moved = moved.checkpoint() if step % 10 == 9 else moved.persist()
-        changed = moved.join(assigned.select(group, F.col("cluster").alias("_old")), group).filter(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
-        assigned.unpersist()
-        assigned = moved
+        changed = moved.filter(F.col("cluster") != F.col("_old")).limit(1).count()
+        cached.unpersist()
+        cached = moved
+        assigned = moved.drop("_old")
         if changed == 0:
             break
     first = assigned.groupBy("cluster").agg(F.min(group).alias("_first"))
