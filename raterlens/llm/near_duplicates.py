@@ -20,6 +20,7 @@ inside their task; out come link counts and a spanning set of links.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from raterlens.session import checkpoint_root
 #: One more match is asked of the first prefix for so many shingles.
 SHINGLES_PER_MATCH = 16
 BLOCK_SHINGLES = 1 << 20
+#: So many ids, at most, are sent to every executor; longer lists are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _overlap(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
@@ -51,8 +54,14 @@ def _identity(shingles: np.ndarray) -> tuple[int, int]:
                 int(np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))).view(np.int64)))
 
 
-def _shingled(rows: DataFrame, words: int, percent: int | None) -> DataFrame:
-    """``doc_id``, ``size``, ``low``, ``high`` and ``shingles``: the first prefix, or all without ``percent``."""
+def _first_prefix(size: np.ndarray, percent: int) -> np.ndarray:
+    """Length of the prefix in which similar sets share at least the matches asked of the smaller one."""
+    least = _overlap(size, percent)
+    return np.minimum(size, size - least + _matches(least))
+
+
+def _shingled(rows: DataFrame, words: int, length: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id``, ``size``, ``low``, ``high`` and the first ``shingles``, as many as ``length`` says for a size."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_buffers(batch.column(1))
@@ -62,10 +71,7 @@ def _shingled(rows: DataFrame, words: int, percent: int | None) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 # Without words nothing is shared: the document's own id makes its set unlike all others.
                 names = [_identity(s) if len(s) else (doc, 0) for s, doc in zip(sets, ids.to_pylist(), strict=True)]
-                if percent is not None:
-                    least = _overlap(sizes, percent)
-                    ends = np.minimum(sizes, sizes - least + _matches(least))
-                    sets = [s[:e] for s, e in zip(sets, ends.tolist(), strict=True)]
+                sets = [s[:e] for s, e in zip(sets, length(sizes).tolist(), strict=True)]
                 flat = np.concatenate(sets).view(np.int64)
                 offsets = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -77,15 +83,21 @@ def _shingled(rows: DataFrame, words: int, percent: int | None) -> DataFrame:
         read, "doc_id long, size long, low long, high long, shingles array<long>")
 
 
-def _with_partners(prints: DataFrame, percent: int) -> DataFrame:
-    """Ids of the documents whose first prefix matches other sets often enough."""
-    prefix = prints.select("doc_id", "size", "low", F.explode("shingles").alias("shingle"))
-    shared = prefix.groupBy("shingle").agg(F.min("low").alias("one"), F.max("low").alias("other"))
-    hits = prefix.join(shared.where("one <> other").select("shingle"), "shingle").groupBy("doc_id", "size").count()
+def _with_partners(prefixes: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Ids of the documents whose first prefix matches other documents often enough."""
+    prefix = prefixes.select("doc_id", F.explode("shingles").alias("shingle"))
+    shared = prefix.groupBy("shingle").count().where("count > 1").select("shingle")
+    hits = prefix.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("hits"))
     # A partner may be smaller; the matches asked of the smallest possible one are certain.
-    smallest = _overlap(F.col("size"), percent)
-    needed = F.lit(1) + F.floor(_overlap(smallest, percent) / SHINGLES_PER_MATCH)
-    return hits.where(F.col("count") >= needed).select("doc_id")
+    smallest = _overlap(_overlap(F.col("size"), percent), percent)
+    found = prints.select("doc_id", "size").join(hits, "doc_id")
+    return found.where(F.col("hits") >= 1 + F.floor(smallest / SHINGLES_PER_MATCH)).select("doc_id")
+
+
+def _only(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose ids are wanted."""
+    short = wanted.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(wanted) if short else wanted, on, "left_semi")
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +109,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = shingles.join(common, "shingle").groupBy("doc_id", "size").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
+        F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("ranked"))
     spare = F.col("size") - _overlap(F.col("size"), percent)
     ranked = ranked.withColumn("unshared", F.col("size") - F.size("ranked")).where(F.col("unshared") <= spare)
     keys = F.slice("ranked", F.lit(1), (spare - F.col("unshared") + 1).cast("int"))
@@ -175,11 +187,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select("doc_id", "text").where("doc_id is not null")
-    prints = _shingled(rows, words, percent).checkpoint()
+    prints = _shingled(rows, words, np.zeros_like).drop("shingles").checkpoint()
     firsts = prints.groupBy("low", "high", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint()
-    chosen = firsts.join(_with_partners(prints, percent), "doc_id", "left_semi").select("doc_id")
-    sets = _shingled(rows.join(chosen, "doc_id", "left_semi"), words, None).dropDuplicates(["low", "high"]).checkpoint()
-    candidates = _candidates(sets, percent).join(firsts.select("doc_id", "copies"), "doc_id").checkpoint()
+    prefixes = _shingled(rows, words, partial(_first_prefix, percent=percent))
+    chosen = firsts.join(_with_partners(prefixes, prints, percent), "doc_id", "left_semi").select("doc_id", "low", "high").checkpoint()
+    sets = _shingled(_only(rows, chosen.select("doc_id"), ["doc_id"]), words, lambda size: size)
+    candidates = _candidates(_only(sets, chosen, ["doc_id", "low", "high"]), percent)
+    candidates = candidates.join(firsts.select("doc_id", "copies"), "doc_id").checkpoint()
     links = _links(candidates, percent).checkpoint()
     components = connected_components(links.select("a", "b"))
     degrees = links.where("a = b").groupBy("a").agg(F.sum("links").alias("links"))
@@ -187,5 +201,5 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
              .join(degrees.withColumnRenamed("a", "doc_id"), "doc_id", "left")
              .select("low", "high", "size", F.coalesce("component", "doc_id").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)).alias("n_links")))
-    return prints.drop("shingles").join(named, ["low", "high", "size"]).select(
+    return prints.join(named, ["low", "high", "size"]).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
