@@ -32,6 +32,11 @@ SEGMENT = 1 << 20
 BUCKET_BYTES = 8 << 20
 #: Occurrences of one anchor that are compared at once.
 TOGETHER = 4096
+#: Common anchors are marked in a table of this many bits, sent to every executor,
+#: as long as it stays mostly empty; more of them are joined by shuffle.
+SKETCH_BITS = 27
+BROADCAST_MARKS = 1_000_000
+MOST_COMMON = 100_000
 SUFFIX = "doc_id long, start long, before binary, suffix binary, parts int"
 
 
@@ -204,7 +209,8 @@ def _judge(rows: pa.Table, length: int) -> pa.Table:
         "count": pa.array(np.add.reduceat(count, first) if len(first) else first), "before": pa.nulls(len(first), pa.binary()),
         "suffix": pa.nulls(len(first), pa.binary()), "parts": pa.nulls(len(first), pa.int32())})
     waiting = rows.filter(pa.array(~copy & (np.asarray(rows["parts"]) > 1)))
-    return pa.concat_tables([marked, waiting.append_column("count", pa.nulls(len(waiting), pa.int64())).select(marked.column_names)])
+    waiting = waiting.append_column("count", pa.nulls(len(waiting), pa.int64())).select(marked.column_names)
+    return pa.concat_tables([marked, waiting.cast(marked.schema)])
 
 
 def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
@@ -239,27 +245,59 @@ def _anchor_keys(rows: DataFrame, length: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_buffers(batch.column(1))
-            row, _, first, _, keys, again = anchors(data, bounds, length)
+            row, _, _, _, keys, again = anchors(data, bounds, length)
             ids = np.asarray(batch.column(0))[row[~again]]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first[~again].astype(np.int32)), pa.array(keys[~again].view(np.int64))],
-                                             ["doc_id", "first", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys[~again].view(np.int64))], ["doc_id", "key"])
 
-    return rows.mapInArrow(read, "doc_id long, first int, key long")
+    return rows.mapInArrow(read, "doc_id long, key long")
 
 
-def _suffixes(rows: DataFrame, length: int) -> DataFrame:
-    """The suffixes of the anchors listed in ``wanted``, an array of (first string, parts)."""
+def _sketch(common: DataFrame) -> np.ndarray | None:
+    """One bit per hash of a common anchor, or None if there are too many for a sparse table."""
+    if common.count() > 1 << (SKETCH_BITS - 4):
+        return None
+    bit = F.shiftrightunsigned("key", 64 - SKETCH_BITS)
+    words = common.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - SKETCH_BITS}) & 31))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (SKETCH_BITS - 5), np.uint32)
+    table[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
+    return table
+
+
+def _suffixes(rows: DataFrame, keys: DataFrame, length: int) -> DataFrame:
+    """The suffixes of all anchors that occur more than once.
+
+    The most common ones are spread over several parts.
+    """
+    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    sketch = _sketch(common)
+    often = common.where(F.col("n") > TOGETHER).orderBy(F.desc("n"), "key").limit(MOST_COMMON).orderBy("key").toArrow()
+    often_keys, often_parts = np.asarray(often["key"]), -(-np.asarray(often["n"]) // TOGETHER)
+    shared = rows.sparkSession.sparkContext.broadcast((sketch, often_keys, often_parts))
+    if sketch is None:
+        wanted = keys.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("wanted"))
+        rows = rows.join(wanted, "doc_id")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch, often_keys, often_parts = shared.value
         for batch in batches:
             data, bounds = text_buffers(batch.column(1))
-            row, place, first, count, _, _ = anchors(data, bounds, length)
-            lists = batch.column(2)
-            listed = lists.flatten()
-            owner = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
-            wide = np.int64(1 << 40)
-            at = np.searchsorted(row * wide + first, owner * wide + np.asarray(listed.field("first")))
-            row, place, first, count = row[at], place[at], first[at], count[at]
-            ids, parts = np.asarray(batch.column(0))[row], np.asarray(listed.field("parts"))
+            row, place, first, count, keys, again = anchors(data, bounds, length)
+            if sketch is None:
+                listed = batch.column(2)
+                known = np.zeros(len(row), bool)
+                for i, j, own in zip(np.searchsorted(row, np.arange(len(listed))), np.searchsorted(row, np.arange(len(listed)), "right"), listed, strict=True):
+                    known[i:j] = np.isin(keys[i:j].view(np.int64), np.asarray(own.values))
+            else:
+                bit = keys >> np.uint64(64 - SKETCH_BITS)
+                known = (sketch[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+            known &= ~again
+            row, place, first, count, keys = row[known], place[known], first[known], count[known], keys[known].view(np.int64)
+            parts = np.ones(len(row), np.int32)
+            if len(often_keys):
+                at = np.minimum(np.searchsorted(often_keys, keys), len(often_keys) - 1)
+                parts = np.where(often_keys[at] == keys, often_parts[at], 1).astype(np.int32)
+            ids = np.asarray(batch.column(0))[row]
             start, middle, end = (bounds[row] + x for x in (first, place, first + count + length - 1))
             for i in range(0, len(row), 8192):
                 cut = slice(i, i + 8192)
@@ -296,14 +334,12 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    keys = _anchor_keys(rows, length)
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / TOGETHER).cast("int")
-    wanted = keys.join(common, "key").groupBy("doc_id").agg(F.collect_list(F.struct("first", parts.alias("parts"))).alias("wanted"))
-    once = _repeats(_suffixes(rows.join(wanted, "doc_id"), length), length).checkpoint()
+    once = _repeats(_suffixes(rows, _anchor_keys(rows, length), length), length).checkpoint()
     again = _repeats(once.where("suffix is not null").select("doc_id", "start", "before", "suffix", F.lit(1).alias("parts")), length)
-    marks = once.where("suffix is null").select("doc_id", "start", "count").union(again.select("doc_id", "start", "count"))
+    marks = once.where("suffix is null").select("doc_id", "start", "count").union(again.select("doc_id", "start", "count")).checkpoint()
     listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
+    if marks.count() <= BROADCAST_MARKS:
+        listed = F.broadcast(listed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
