@@ -16,10 +16,10 @@ sums leave the task, never the pairs, and the work spreads over
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,16 +225,13 @@ def point_silhouettes(sums: DataFrame, assignments: DataFrame) -> DataFrame:
     return per_point.select("k", "pid", s.alias("silhouette"))
 
 
-def silhouette_by_k(points: DataFrame, assignments: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def silhouette_by_k(points: DataFrame, assignments: DataFrame) -> DataFrame:
     """Mean silhouette per k (null with fewer than two clusters) and the points scored.
 
-    ``points`` is (pid, vec); ``assignments`` (k, pid, cluster).  With
-    ``sample`` (a pid table), only sampled points are scored, each against
-    all points: an unbiased estimate in O(sample x points) work.
+    ``points`` is (pid, vec); ``assignments`` (k, pid, cluster).
     """
     assigned = assignments.join(points.select("pid"), "pid", "left_semi")
-    left = points if sample is None else points.join(sample, "pid", "left_semi")
-    sums = cluster_distance_sums(left, points, assigned)
+    sums = cluster_distance_sums(points, points, assigned)
     per_point = point_silhouettes(sums, assigned)
     return per_point.groupBy("k").agg(
         F.count(F.lit(1)).alias("n_scored"), F.avg("silhouette").alias("silhouette")
@@ -283,100 +280,127 @@ def best_k(scores: DataFrame, score_col: str) -> DataFrame:
 # --- k-means -----------------------------------------------------------------
 
 
-def _nearest(cols: Sequence[str], centers: np.ndarray) -> Column:
-    """Index of the nearest centre (first on ties) as an expression."""
-    dists = []
-    for center in centers:
-        d = F.lit(0.0)
-        for c, x in zip(cols, center):
-            diff = F.col(c) - F.lit(float(x))
-            d = d + diff * diff
-        dists.append(d)
-    arr = F.array(*dists)
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centers) ** 2).sum(axis=2)
 
 
-def _centers(assigned: DataFrame, cols: Sequence[str], k: int) -> np.ndarray | None:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    if len(rows) != k:
-        return None
-    rows = sorted(rows, key=lambda r: r["cluster"])
-    return np.array([[r[c] for c in cols] for r in rows], dtype=float)
+def _spread_start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ start: each next centre is drawn by squared distance to the ones before."""
+    centers = [sample[rng.integers(len(sample))]]
+    while len(centers) < k:
+        far = _distances(sample, np.array(centers)).min(axis=1)
+        centers.append(sample[rng.choice(len(sample), p=far / far.sum())] if far.any() else sample[rng.integers(len(sample))])
+    return np.array(centers)
 
 
-def _fit_once(data: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int, tol: float):
-    from pyspark.ml.clustering import KMeans
+def _lloyd_step(points: DataFrame, width: int, runs: dict[int, tuple[np.ndarray, np.ndarray]]) -> list:
+    """One aggregate for all runs: size, sums, cost, moved points and farthest point of every cluster.
 
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
-                   predictionCol="cluster", initMode="k-means||").fit(data)
-    return model.summary.trainingCost, model
-
-
-def _refine(data: DataFrame, model, cols: Sequence[str], k: int, group: str, refine_iter: int) -> DataFrame:
-    """Lloyd steps from a fitted model until every point is nearest its own cluster mean.
-
-    Clusters are then numbered by their smallest member name.
+    ``runs`` maps a run to its previous and current centres.
     """
-    cached = model.transform(data).select(group, *cols, F.col("cluster").cast("int")).persist()
-    assigned = cached
-    for step in range(refine_iter):
-        centers = _centers(assigned, cols, k)
-        if centers is None:
-            break
-        moved = assigned.select(group, *cols, F.col("cluster").alias("_old"), _nearest(cols, centers).alias("cluster"))
-        # Cut the lineage now and then so a lost executor never replays the whole loop.
-        moved = moved.checkpoint() if step % 10 == 9 else moved.persist()
-        changed = moved.filter(F.col("cluster") != F.col("_old")).limit(1).count()
-        cached.unpersist()
-        cached = moved
-        assigned = moved.drop("_old")
-        if changed == 0:
-            break
-    first = assigned.groupBy("cluster").agg(F.min(group).alias("_first"))
-    renumber = first.select(
-        "cluster", (F.dense_rank().over(Window.orderBy("_first")) - 1).cast("int").alias("_new"),
-    )
-    return assigned.join(renumber, "cluster").select(group, F.col("_new").alias("cluster"))
-
-
-def kmeans_many(
+    shared = points.sparkSession.sparkContext.broadcast(runs)
+    sums = [f"s{i}" for i in range(width)]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([np.asarray(c, dtype=float) for c in batch.columns])
+            rows = []
+            for run, (before, now) in shared.value.items():
+                far = _distances(x, now)
+                own = far.argmin(axis=1)
+                moved = own != _distances(x, before).argmin(axis=1)
+                cost = far[np.arange(len(x)), own]
+                for cluster in np.unique(own):
+                    mine = own == cluster
+                    top = int(np.where(mine, cost, -1).argmax())
+                    rows.append((run, int(cluster), int(mine.sum()), float(cost[mine].sum()), int(moved[mine].sum()),
+                                 float(cost[top]), x[top].tolist(), *x[mine].sum(axis=0).tolist()))
+            names = ["run", "cluster", "n", "cost", "moved", "far", "point", *sums]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=pa.schema(
+                [("run", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("cost", pa.float64()), ("moved", pa.int64()),
+                 ("far", pa.float64()), ("point", pa.list_(pa.float64())), *[(c, pa.float64()) for c in sums]]))
+
+    schema = "run int, cluster int, n long, cost double, moved long, far double, point array<double>, " + ", ".join(f"{c} double" for c in sums)
+    return points.mapInArrow(partial, schema).groupBy("run", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.sum("moved").alias("moved"),
+        F.max(F.struct("far", "point")).alias("last"), *[F.sum(c).alias(c) for c in sums]).collect()
+
+
+def _next_centers(rows: list, centers: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Cluster means; an empty cluster takes the farthest point of the others."""
+    new = np.full_like(centers, np.nan)
+    for r in rows:
+        new[r["cluster"]] = [r[f"s{i}"] / r["n"] for i in range(centers.shape[1])]
+    empty = np.flatnonzero(np.isnan(new[:, 0]))
+    for cluster, r in zip(empty, sorted(rows, key=lambda r: -r["last"]["far"]), strict=False):
+        new[cluster] = r["last"]["point"]
+    still = np.isnan(new[:, 0])
+    new[still] = centers[still]
+    return new, bool(len(empty))
+
+
+def kmeans(
     vectors: DataFrame, cols: Sequence[str], ks: Sequence[int], restarts: int = 10, seed: int = 42,
-    max_iter: int = 300, tol: float = 1e-4, group: str = GROUP, refine_iter: int = 100,
-    parallelism: int = 8,
-) -> dict[int, DataFrame]:
-    """Best of ``restarts`` MLlib k-means fits by cost for every k; returns k -> (group, cluster).
-
-    ``tol`` bounds the total squared centre shift relative to the mean
-    column variance; MLlib bounds each centre's own shift, so it gets the
-    square root of that bound.  The Lloyd refinement afterwards runs until
-    no assignment changes.  All (k, restart) fits are independent jobs on
-    one cached input, submitted together from a thread pool; only centres
-    reach the driver.
-    """
-    from pyspark.ml.feature import VectorAssembler
+    group: str = GROUP, fill: float | None = None, start_rows: int = 10_000,
+) -> DataFrame:
+    """k-means for every k, the best of ``restarts`` settled runs by cost: (k, group, cluster).
 
-    data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vectors).select(group, *cols, "_features")
+    All runs advance together, with one aggregate over the vectors per step,
+    until no point changes its cluster.  Starts are drawn from at most
+    ``start_rows`` vectors, chosen by hash.  Clusters are numbered by their
+    smallest member name.  Null components take the value ``fill``; without
+    one they are an error, as are fewer distinct vectors than clusters.
+    """
+    data = vectors.select(group, *cols)
+    if fill is not None:
+        data = data.fillna(fill, subset=list(cols))
+    else:
+        bad = [r[0] for r in incomplete_groups(data, cols, group).orderBy(group).limit(5).collect()]
+        if bad:
+            raise ValueError(f"null statistics in {', '.join(map(str, bad))}: leave such rows out or give a fill value")
     data = data.persist()
-    variances = data.agg(*[F.var_pop(c) for c in cols]).first()
-    mean_var = float(np.mean([v or 0.0 for v in variances])) if cols else 0.0
-    tol = math.sqrt(tol * mean_var) if mean_var > 0 else tol
-    jobs = [(k, seed + s) for k in ks for s in range(restarts)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fits = list(pool.map(lambda job: (job[0],) + _fit_once(data, cols, job[0], job[1], max_iter, tol), jobs))
-    best: dict[int, tuple[float, object]] = {}
-    for k, cost, model in fits:
-        if k not in best or cost < best[k][0]:
-            best[k] = (cost, model)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        refined = list(pool.map(lambda k: (k, _refine(data, best[k][1], cols, k, group, refine_iter)), list(ks)))
-    data.unpersist()
-    return dict(refined)
-
-
-def kmeans_fit(
-    vectors: DataFrame, cols: Sequence[str], k: int, restarts: int = 10, seed: int = 42,
-    max_iter: int = 300, tol: float = 1e-4, group: str = GROUP, refine_iter: int = 100,
-    parallelism: int = 8,
-) -> DataFrame:
-    """Best of ``restarts`` MLlib k-means fits by cost for one k: (group, cluster)."""
-    return kmeans_many(vectors, cols, [k], restarts, seed, max_iter, tol, group, refine_iter, parallelism)[k]
+    points = data.select(*[F.col(c).cast("double") for c in cols])
+    distinct = points.distinct().limit(max(ks)).count()
+    if distinct < max(ks):
+        raise ValueError(f"{max(ks)} clusters need as many distinct vectors, found {distinct}")
+    sample = np.array([list(r)[1:] for r in data.select(F.xxhash64(group), *[F.col(c).cast("double") for c in cols])
+                       .orderBy(F.xxhash64(group)).limit(start_rows).collect()], dtype=float)
+    size = {i: k for i, k in enumerate(k for k in ks for _ in range(restarts))}
+    centers = {i: _spread_start(sample, k, np.random.default_rng(seed + i)) for i, k in size.items()}
+    active = {i: (np.zeros_like(c), c) for i, c in centers.items()}
+    cost = dict.fromkeys(size, np.inf)
+    first = True
+    while active:
+        found: dict[int, list] = {}
+        for row in _lloyd_step(points, len(cols), active):
+            found.setdefault(row["run"], []).append(row)
+        following = {}
+        for i, rows in found.items():
+            now, total = active[i][1], sum(r["cost"] for r in rows)
+            new, reseeded = _next_centers(rows, now)
+            settled = not first and not reseeded and (not any(r["moved"] for r in rows) or total >= cost[i])
+            cost[i], centers[i] = total, now
+            if not settled:
+                following[i] = (now, new)
+        active, first = following, False
+    best = {k: centers[min((i for i in size if size[i] == k), key=lambda i: (cost[i], i))] for k in ks}
+    assigned = _assign(data, group, cols, best)
+    names = assigned.groupBy("k", "cluster").agg(F.min(group).alias("_first"))
+    numbered = names.select("k", "cluster", (F.row_number().over(Window.partitionBy("k").orderBy("_first")) - 1).alias("_new"))
+    return assigned.join(F.broadcast(numbered), ["k", "cluster"]).select("k", group, F.col("_new").cast("int").alias("cluster"))
+
+
+def _assign(data: DataFrame, group: str, cols: Sequence[str], centers: dict[int, np.ndarray]) -> DataFrame:
+    """The nearest centre of each vector for every k."""
+    shared = data.sparkSession.sparkContext.broadcast(centers)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([np.asarray(c, dtype=float) for c in batch.columns[1:]])
+            for k, own in shared.value.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k] * len(x), pa.int32()), batch.column(0), pa.array(_distances(x, own).argmin(axis=1), pa.int32())],
+                    ["k", group, "cluster"])
+
+    return data.select(group, *[F.col(c).cast("double") for c in cols]).mapInArrow(
+        nearest, f"k int, `{group}` {dict(data.dtypes)[group]}, cluster int")

@@ -93,6 +93,17 @@ def describe(values: DataFrame, measure: str, value_col: str = "value") -> DataF
     ).select(F.lit(measure).alias("measure"), "*")
 
 
+def feature_summary(items: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As :func:`describe` for several columns, in one pass over ``items``."""
+    def stats(name: str) -> Column:
+        v = F.col(name).cast("double")
+        quartiles = [F.percentile(v, F.lit(p)).alias(q) for p, q in ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))]
+        return F.struct(F.lit(name).alias("feature"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                        F.min(v).alias("min"), *quartiles, F.max(v).alias("max"))
+
+    return items.agg(F.array(*[stats(c) for c in columns]).alias("rows")).select(F.inline("rows"))
+
+
 def describe_annotations(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Summary statistics of text lengths, labels per row and raters per item."""
     text_rows = ann.filter(F.col("text").isNotNull())
@@ -101,7 +112,7 @@ def describe_annotations(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY)
         describe(text_rows.select(word_len(F.col("text")).alias("value")), "word_len"),
         describe(ann.select(n_labels(taxonomy.labels).alias("value")), "n_labels"),
         describe(
-            ann.groupBy(ITEM).agg(F.countDistinct("rater_id").alias("value")), "raters_per_item"
+            ann.groupBy(ITEM).agg(F.countDistinct("rater_id").alias("value")), "raters"
         ),
     ]
     out = parts[0]

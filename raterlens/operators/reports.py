@@ -1,10 +1,8 @@
 """Reports over stored cluster assignments: sizes, coverage, profiles, flows.
 
 Assignment tables hold one row per (k, group) and do not grow with the
-annotation data; item tables do.  Joins of items to assignments use
-``join_small`` which broadcasts the assignment side only after checking
-its row count, and otherwise leaves the join to a shuffle with AQE's skew
-handling (one group can hold a large share of all items).
+annotation data; item tables do.  How the two are joined is left to adaptive
+execution, which also splits a group that holds a large share of all items.
 """
 
 from __future__ import annotations
@@ -14,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raterlens.operators.features import FEATURE_COLUMNS, GROUP, ITEM
-
-# Largest row count of a side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from raterlens.operators.features import FEATURE_COLUMNS, GROUP
 
 PROFILE_FEATURES = (
     "emotional_entropy",
@@ -28,13 +23,6 @@ PROFILE_FEATURES = (
 )
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` when its checked row count is within ``limit``."""
-    if small.limit(limit + 1).count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def assignments_for(assignments: DataFrame, ks: Sequence[int]) -> DataFrame:
     return assignments.filter(F.col("k").isin(list(ks))).select("k", GROUP, "cluster")
 
@@ -47,7 +35,7 @@ def attach_clusters(features: DataFrame, assignments: DataFrame, ks: Sequence[in
     """
     ks = list(ks)
     per_k = features.select(F.explode(F.array(*[F.lit(k).cast("int") for k in ks])).alias("k"), *features.columns)
-    joined = join_small(per_k, assignments_for(assignments, ks), ["k", GROUP], "left")
+    joined = per_k.join(assignments_for(assignments, ks), ["k", GROUP], "left")
     return joined.select("k", *features.columns, "cluster")
 
 
@@ -104,7 +92,7 @@ def cluster_distinctiveness(
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols],
     ).first()
     sums = group_sums(features, cols).filter(F.col(GROUP).isNotNull())
-    per_cluster = join_small(sums, assignments_for(assignments, ks), GROUP, "inner").groupBy("k", "cluster").agg(
+    per_cluster = sums.join(assignments_for(assignments, ks), GROUP, "inner").groupBy("k", "cluster").agg(
         *[(F.sum(f"_s_{c}") / F.sum("_n")).alias(f"_c_{c}") for c in cols]
     )
     rows = []
@@ -181,7 +169,7 @@ def cluster_feature_means(features: DataFrame, assignments: DataFrame, cols: Seq
     the final aggregate see groups x clusterings, not items.
     """
     sums = group_sums(features, cols).filter(F.col(GROUP).isNotNull())
-    joined = join_small(sums, assignments.select("k", GROUP, "cluster"), GROUP, "inner")
+    joined = sums.join(assignments.select("k", GROUP, "cluster"), GROUP, "inner")
     return joined.groupBy("k", "cluster").agg(
         F.sum("_n").alias("n_rows"), *[(F.sum(f"_s_{c}") / F.sum("_n")).alias(c) for c in cols]
     )
@@ -192,7 +180,3 @@ def member_lines(members: DataFrame, prefix: str = "r/") -> DataFrame:
     return members.select("k", "cluster", F.explode("members").alias("_m")).select(
         "k", "cluster", F.concat(F.lit(prefix), F.col("_m")).alias("value")
     )
-
-
-def item_ids(features: DataFrame) -> DataFrame:
-    return features.select(ITEM)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from raterlens.session import stage_dir
 from raterlens.sources.stage_io import store, write_table
 from raterlens.sources.tables import TableSet
 
+logger = logging.getLogger(__name__)
+
 VECTOR_COLUMNS = clu.vector_columns()
 REPORT_KS = (3, 4)
 ATTACH_KS = (3, 4, 5)
@@ -99,21 +102,20 @@ def cluster_selection(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def silhouette_sampled(spark: SparkSession, root: str, fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """Silhouette per stored clustering estimated from a hash sample of communities.
+    """Silhouette per stored clustering, as that of a hash sample of communities.
 
-    Sampled points are scored exactly against all points, so the work is
-    sample x points instead of points².  The sample is fixed by the hash of
-    the name, so reruns agree.
+    Only sampled communities are compared with each other.  The sample is
+    fixed by the hash of the name, so reruns agree.
     """
     tables = TableSet(spark, root)
     scaled = clu.standardize_vectors(_stored_vectors(spark, root), VECTOR_COLUMNS)
     points = clu.as_points(scaled, VECTOR_COLUMNS)
     buckets = 10_000
-    sample = points.filter(
+    points = points.filter(
         F.pmod(F.xxhash64(F.col("pid"), F.lit(seed)), F.lit(buckets)) < int(fraction * buckets)
-    ).select("pid")
+    )
     assigned = tables.group_clusters().withColumnRenamed(GROUP, "pid")
-    est = clu.silhouette_by_k(points, assigned, sample=sample)
+    est = clu.silhouette_by_k(points, assigned)
     return est.select(
         F.col("k").cast("int").alias("k"),
         F.lit(fraction).alias("fraction"),
@@ -127,12 +129,19 @@ def kmeans_sweep(
     seed: int = 42, out_dir: str | None = None,
 ) -> DataFrame:
     """k-means on scaled community vectors for each k, best of the restarts by inertia."""
+    assignments, scores = _sweep(spark, root, ks, restarts, seed, out_dir)
+    return assignments.join(scores, "k", "inner").select("k", GROUP, "cluster", "inertia", "silhouette")
+
+
+def kmeans_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Inertia and silhouette of the k-means sweep, stored next to the assignments they belong to."""
+    return _sweep(spark, root, range(2, 16), 10, 42, out_dir)[1]
+
+
+def _sweep(spark: SparkSession, root: str, ks: Sequence[int], restarts: int, seed: int, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Assignments and scores of the sweep, both written below ``out_dir``."""
     scaled = store(clu.standardize_vectors(_stored_vectors(spark, root), VECTOR_COLUMNS), spark, "scaled_vectors")
-    fitted = clu.kmeans_many(scaled, VECTOR_COLUMNS, list(ks), restarts=restarts, seed=seed)
-    parts = [a.select(F.lit(k).cast("int").alias("k"), GROUP, "cluster") for k, a in fitted.items()]
-    assignments = parts[0]
-    for p in parts[1:]:
-        assignments = assignments.unionByName(p)
+    assignments = clu.kmeans(scaled, VECTOR_COLUMNS, list(ks), restarts=restarts, seed=seed)
     out = out_dir or stage_dir(spark, "kmeans_sweep")
     assignments = store(assignments, spark, "kmeans_assignments", f"{out}/assignments")
     scores = clu.clustering_scores(scaled, assignments, VECTOR_COLUMNS)
@@ -140,7 +149,17 @@ def kmeans_sweep(
         scores.select("k", F.round("inertia", 4).alias("inertia"), F.round("silhouette", 4).alias("silhouette")),
         spark, "kmeans_scores", f"{out}/scores",
     )
-    return assignments.join(scores, "k", "inner").select("k", GROUP, "cluster", "inertia", "silhouette")
+    return assignments, scores
+
+
+def group_vector_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Communities with a null statistic, their item count and number of nulls; logs the total."""
+    nulls = sum((F.col(c).isNull().cast("long") for c in VECTOR_COLUMNS), F.lit(0).cast("long"))
+    found = group_vectors_table(spark, root).select(GROUP, "comment_count", nulls.alias("null_statistics"))
+    found = store(found.where("null_statistics > 0"), spark, "group_vector_nulls")
+    total = found.agg(F.sum("null_statistics")).first()[0] or 0
+    logger.info("%d null statistics before clustering", total)
+    return found
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:

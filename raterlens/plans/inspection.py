@@ -74,6 +74,7 @@ def inspect_items(spark: SparkSession, root: str) -> DataFrame:
 def inference_view(spark: SparkSession, root: str) -> DataFrame:
     """Holdout items with features, true cluster, text, rater labels and each model's prediction side by side."""
     tables = TableSet(spark, root)
-    features = item_features_op(tables.ratings(), tables.taxonomy())
+    ids = insp.holdout_ids(tables.holdout_truth(), HOLDOUT_KS)
+    features = item_features_op(insp.restrict_to_items(tables.ratings(), ids), tables.taxonomy())
     labelled = attach_op(features, tables.group_clusters(), HOLDOUT_KS)
     return insp.inference_view(labelled, text_lookup_table(spark, root), tables.holdout_predictions())

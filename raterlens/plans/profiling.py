@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from raterlens.functions.labels import n_labels
 from raterlens.functions.text import word_len
 from raterlens.operators import profiling as prof
+from raterlens.operators.features import FEATURE_COLUMNS
+from raterlens.operators.features import multilabel_unclear as multilabel_unclear_op
 from raterlens.operators.features import item_features as item_features_op
 from raterlens.operators.features import item_groups as item_groups_op
 from raterlens.sources.tables import TableSet
@@ -109,3 +111,17 @@ def ratings_quality_report(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSet(spark, root)
     assigned = tables.group_clusters().filter(F.col("k") == 4)
     return prof.quality_report(tables.ratings(), assigned, tables.taxonomy())
+
+
+def item_feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of each item feature, every item counted once."""
+    tables = TableSet(spark, root)
+    features = item_features_op(tables.ratings(), tables.taxonomy())
+    return prof.feature_summary(features.dropDuplicates(["comment_id"]), FEATURE_COLUMNS)
+
+
+def label_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number of items per count of distinct emotions that their raters chose."""
+    tables = TableSet(spark, root)
+    counts = multilabel_unclear_op(tables.ratings(), tables.taxonomy())
+    return counts.groupBy(F.col("multi_label_count").cast("long").alias("multi_label_count")).agg(F.count("*").alias("n_items"))
