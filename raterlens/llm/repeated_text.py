@@ -99,7 +99,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
         edge = np.flatnonzero(change | ~valid)
         after = np.append(edge, len(anchor))[np.searchsorted(edge, first, "right")]
         owner = np.searchsorted(local, first, "right") - 1
-        place, count, keys = anchor[first], after - first, hashes[anchor[first]]
+        # The lowest hashes are all small; mixing spreads them over the whole range again.
+        place, count, keys = anchor[first], after - first, mix(hashes[anchor[first]])
         again = _same_as_before(text, owner, keys, place, first, count, length)
         base = local[owner] - shift
         found.append((row + owner, place - base, first - base, count, keys, again))
@@ -202,8 +203,8 @@ def _judge(rows: pa.Table, length: int) -> pa.Table:
     order = np.lexsort((offset, row))
     row, offset, count = row[order], offset[order], count[order]
     starts = np.asarray(rows["start"])[row] + offset
-    joined = np.append(False, (row[1:] == row[:-1]) & (starts[1:] == starts[:-1] + count[:-1]))
-    first = np.flatnonzero(~joined)
+    alone = (row[1:] != row[:-1]) | (starts[1:] != starts[:-1] + count[:-1])
+    first = np.flatnonzero(np.append(True, alone)[:len(row)])
     marked = pa.table({
         "doc_id": rows["doc_id"].take(pa.array(row[first])), "start": pa.array(starts[first]),
         "count": pa.array(np.add.reduceat(count, first) if len(first) else first), "before": pa.nulls(len(first), pa.binary()),
