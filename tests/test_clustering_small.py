@@ -36,14 +36,6 @@ def test_silhouette_blocks_do_not_change_the_result(line_points):
     assert all(abs(x["dist_sum"] - y["dist_sum"]) < 1e-9 for x, y in zip(one, many))
 
 
-def test_sampled_silhouette_with_everything_sampled_is_exact(line_points):
-    pts, assign = line_points
-    points = clu.as_points(pts, ["x"])
-    a = assign.withColumnRenamed("subreddit", "pid")
-    est = clu.silhouette_by_k(points, a, sample=points.select("pid")).collect()[0]
-    assert est["silhouette"] == pytest.approx(0.5229870, abs=1e-7)
-
-
 def test_single_cluster_has_no_silhouette(spark, line_points):
     pts, _ = line_points
     one = spark.createDataFrame([(7, s, 0) for s in ("p0", "p1", "p4")], "k int, subreddit string, cluster int")
@@ -53,7 +45,7 @@ def test_single_cluster_has_no_silhouette(spark, line_points):
 def test_kmeans_recovers_separated_blobs(spark):
     rows = [(f"g{c}_{i:02d}", float(c * 100 + (i % 5)), float(c * -50 + (i % 3))) for c in range(3) for i in range(12)]
     vecs = spark.createDataFrame(rows, "subreddit string, a double, b double")
-    got = clu.kmeans_fit(vecs, ["a", "b"], 3, restarts=3).collect()
+    got = clu.kmeans(vecs, ["a", "b"], [3], restarts=3).collect()
     by_blob = {}
     for r in got:
         x = next(v for v in rows if v[0] == r["subreddit"])[1]
@@ -66,6 +58,17 @@ def test_kmeans_recovers_separated_blobs(spark):
     assert sorted(first, key=lambda c: first[c]) == [0, 1, 2]
 
 
+def test_kmeans_refuses_nulls_and_too_few_distinct_vectors(spark):
+    rows = [("a", 0.0), ("b", 0.0), ("c", 5.0), ("d", None), ("e", 9.0)]
+    vectors = spark.createDataFrame(rows, "subreddit string, x double")
+    with pytest.raises(ValueError, match="null statistics in d"):
+        clu.kmeans(vectors, ["x"], [2])
+    filled = clu.kmeans(vectors, ["x"], [3], fill=0.0).collect()
+    assert {(r["subreddit"], r["cluster"]) for r in filled} == {("a", 0), ("b", 0), ("d", 0), ("c", 1), ("e", 2)}
+    with pytest.raises(ValueError, match="4 clusters need as many distinct vectors, found 3"):
+        clu.kmeans(vectors, ["x"], [2, 4], fill=0.0)
+
+
 def test_flows_and_pairings(spark):
     a = spark.createDataFrame(
         [(3, "x1", 0), (3, "x2", 0), (3, "x3", 1), (3, "x4", 1), (3, "x5", 1), (3, "x6", 2),

@@ -33,10 +33,10 @@ def test_approximate_medians_stay_within_one_percent_of_the_middle_rank(spark, s
 
 
 def test_kmeans_sweep_assignments(spark, sf0001):
-    sweep = clu.kmeans_sweep(spark, sf0001, ks=range(2, 6), restarts=3).collect()
+    sweep = clu.kmeans_sweep(spark, sf0001, ks=range(2, 16), restarts=10).collect()
     scaled = {r["subreddit"]: np.array([r[c] for c in clu.VECTOR_COLUMNS])
               for r in clu.standardized_group_vectors(spark, sf0001).collect()}
-    for k in range(2, 6):
+    for k in range(2, 16):
         rows = [r for r in sweep if r["k"] == k]
         assert {r["subreddit"] for r in rows} == set(scaled)
         clusters = sorted({r["cluster"] for r in rows})
@@ -50,3 +50,17 @@ def test_kmeans_sweep_assignments(spark, sf0001):
             assert d[r["cluster"]] <= min(d.values()) + 1e-9
             inertia += d[r["cluster"]]
         assert rows[0]["inertia"] == pytest.approx(round(inertia, 4), abs=1e-3)
+
+
+def test_null_statistics_and_scaled_vectors_cover_all_groups(spark, sf0001):
+    nulls = {r["subreddit"]: r for r in clu.group_vector_nulls(spark, sf0001).collect()}
+    scaled = {r["subreddit"] for r in clu.standardized_group_vectors(spark, sf0001).collect()}
+    groups = {r["subreddit"] for r in clu.group_vectors(spark, sf0001).collect()}
+    assert nulls.keys() | scaled == groups and not nulls.keys() & scaled
+    assert all((r["comment_count"], r["null_statistics"]) == (1, 6) for r in nulls.values())
+
+
+def test_sampling_everything_gives_the_exact_silhouette(spark, sf0001):
+    exact = {r["k"]: r["silhouette"] for r in clu.clustering_scores(spark, sf0001).collect()}
+    sampled = {r["k"]: r["silhouette_estimate"] for r in clu.silhouette_sampled(spark, sf0001, fraction=1.0).collect()}
+    assert sampled == pytest.approx(exact)
