@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raterlens.llm.text_arrays import mix, text_buffers
+from raterlens.llm.text_arrays import mix, small_batches, text_buffers
 
 GRAM = 36
 SEGMENT = 1 << 20
@@ -244,7 +244,7 @@ def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
 
 def _anchor_keys(rows: DataFrame, length: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = text_buffers(batch.column(1))
             row, _, _, _, keys, again = anchors(data, bounds, length)
             ids = np.asarray(batch.column(0))[row[~again]]
@@ -281,7 +281,7 @@ def _suffixes(rows: DataFrame, keys: DataFrame, length: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, often_keys, often_parts = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = text_buffers(batch.column(1))
             row, place, first, count, keys, again = anchors(data, bounds, length)
             if sketch is None:
@@ -320,7 +320,7 @@ def _covered(size: int, starts: np.ndarray, counts: np.ndarray, length: int) ->
     change = np.zeros(size + 1, np.int32)
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + counts + length - 1, size), -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -343,7 +343,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         listed = F.broadcast(listed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = text_buffers(batch.column(1))
             row, _, first, count, _, again = anchors(data, bounds, length)
             row, first, count = row[again], first[again], count[again]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +35,13 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: int = 1, limit: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text."""
+    for batch in batches:
+        for i, j in chunks(text_buffers(batch.column(text))[1], limit):
+            yield batch.slice(i, j - i)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values (a bijection), so that any of their bits can serve as a hash."""
     values = values ^ (values >> np.uint64(30))
