@@ -64,39 +64,44 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first, last, score), in linear time.
 
-    ``before`` and ``after`` are the running sums around each positive score.
+    ``before`` and ``after`` are the running sums around each run of positive scores.
     """
-    kept: list[tuple[float, float, int, int]] = []
+    # Each kept segment also links to the nearest earlier one that starts from a lower sum.
+    kept: list[tuple[float, float, int, int, int]] = []
     for k, (low, high) in enumerate(zip(before, after, strict=True)):
-        first = k
+        first, j = k, len(kept) - 1
         while True:
-            j = len(kept) - 1
-            skipped = []
             while j >= 0 and kept[j][0] >= low:
-                skipped.append(j)
-                j -= 1
+                j = kept[j][4]
             if j < 0 or kept[j][1] >= high:
-                kept.append((low, high, first, k))
+                kept.append((low, high, first, k, j))
                 break
-            low, first = kept[j][0], kept[j][2]
+            low, _, first, _, link = kept[j]
             del kept[j:]
-    return [(first, last, high - low) for low, high, first, last in kept]
+            j = link
+    return [(first, last, high - low) for low, high, first, last, _ in kept]
 
 
 def _segments(data: np.ndarray, bounds: np.ndarray, model: ToxicityModel) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
     """Word count and segments (byte start, byte end, score) of each text."""
     starts, ends, buckets = _words(data, bounds)
     scores = model.scores[buckets].astype(float)
-    hits = np.flatnonzero(scores > 0)
-    after = np.cumsum(np.where(scores > 0, scores, -model.drift))
+    hit = np.append(scores > 0, False)
+    sums = np.concatenate([[0.0], np.cumsum(np.where(scores > 0, scores, -model.drift))])
     first_word = np.searchsorted(starts, bounds)
-    first_hit = np.searchsorted(hits, first_word)
+    opens = hit.copy()  # a run of positive words is never divided, but ends with its text
+    opens[1:] &= ~hit[:-1]
+    opens[first_word] |= hit[first_word]
+    closes = hit[:-1] & (opens | ~hit)[1:]
+    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(closes)
+    before, after = sums[firsts], sums[lasts + 1]
+    first_run = np.searchsorted(firsts, first_word)
     for row in range(len(bounds) - 1):
-        own = hits[first_hit[row]:first_hit[row + 1]]
+        own = slice(first_run[row], first_run[row + 1])
         found = []
-        if len(own):
-            for a, b, score in maximal_segments((after[own] - scores[own]).tolist(), after[own].tolist()):
-                found.append((int(starts[own[a]] - bounds[row]), int(ends[own[b]] - bounds[row]), score))
+        if own.start < own.stop:
+            for a, b, score in maximal_segments(before[own].tolist(), after[own].tolist()):
+                found.append((int(starts[firsts[own][a]] - bounds[row]), int(ends[lasts[own][b]] - bounds[row]), score))
         yield int(first_word[row + 1] - first_word[row]), found
 
 
