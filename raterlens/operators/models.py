@@ -90,12 +90,27 @@ def fit_model(
         )
         return FittedModel(family, classes, names, rf.fit(data))
     if family in ("xgboost", "lightgbm"):
-        params = bst.depthwise_params() if family == "xgboost" else bst.leafwise_params(len(classes))
-        model = bst.fit_boosted(train, features, label, len(names), params)
-        return FittedModel(family, classes, names, model)
+        return _fit_boosted(family, {0: train}, {0: names}, features, label)[0]
     raise ValueError(f"unknown model family {family!r}")
 
 
+def _fit_boosted(family: str, trains: dict, names: dict, features: str = "scaled", label: str = "cluster") -> dict:
+    params = (lambda n: bst.depthwise_params()) if family == "xgboost" else bst.leafwise_params
+    models = bst.fit_boosted(trains, features, label, params)
+    return {key: FittedModel(family, m.classes, list(names[key]), m) for key, m in models.items()}
+
+
+def fit_models(families: Sequence[str], trains: dict, names: dict, parallelism: int = 4) -> dict[tuple, FittedModel]:
+    """A model per (key of ``trains``, family); boosted models of a family are fitted together."""
+    jobs = [(_fit_boosted, fam, trains, names) for fam in families if fam in ("xgboost", "lightgbm")]
+    single = [(key, fam) for key in trains for fam in families if fam not in ("xgboost", "lightgbm")]
+    fits = fit_all([*jobs, *[(fit_model, fam, trains[key], names[key]) for key, fam in single]], parallelism)
+    fitted = dict(zip(single, fits[len(jobs):], strict=True))
+    for together in fits[:len(jobs)]:
+        fitted |= {(key, m.family): m for key, m in together.items()}
+    return {(key, fam): fitted[key, fam] for key in trains for fam in families}
+
+
 def predict(fitted: FittedModel, df: DataFrame, keep: Sequence[str], features: str = "scaled") -> DataFrame:
     """``keep`` columns plus ``predicted`` (a training class)."""
     keep = list(keep)
@@ -133,25 +148,24 @@ def cross_validate(
     """Per (k, model, fold, metric): fit on the other folds, score the held-out fold.
 
     ``rows`` has (k, comment_id, subreddit, scaled, cluster, fold).  Each
-    fold's predictions are written to their own folder under ``out`` as soon
-    as the model is fitted, so the metrics read a stored table instead of
+    fold's predictions are written to their own folder under ``out``, so the metrics read a stored table instead of
     re-running 40 fits' plans, and a lost executor never refits a model.
     """
     spark = rows.sparkSession
     rows = rows.persist()
     ks = sorted(feature_names)
-    tasks = [(k, fam, f) for k in ks for fam in families for f in range(n_folds)]
+    folds = [(k, f) for k in ks for f in range(n_folds)]
+    trains = {(k, f): rows.filter((F.col("k") == k) & (F.col("fold") != f)) for k, f in folds}
+    fitted = fit_models(families, trains, {(k, f): feature_names[k] for k, f in folds}, parallelism)
 
-    def run(k, fam, f):
-        part = rows.filter(F.col("k") == k)
-        fitted = fit_model(fam, part.filter(F.col("fold") != f), feature_names[k])
-        held = part.filter(F.col("fold") == f)
-        pred = predict(fitted, held, ["comment_id", "subreddit", "cluster"])
+    def score(k, f, fam):
+        held = rows.filter((F.col("k") == k) & (F.col("fold") == f))
+        pred = predict(fitted[(k, f), fam], held, ["comment_id", "subreddit", "cluster"])
         pred.select(F.col("cluster").alias("actual"), "predicted").write.mode("overwrite").parquet(
             f"{out}/k={k}/model={fam}/fold={f}"
         )
 
-    fit_all([(run, *t) for t in tasks], parallelism)
+    fit_all([(score, k, f, fam) for (k, f), fam in fitted], parallelism)
     rows.unpersist()
     stored = spark.read.schema("actual int, predicted int, k int, model string, fold int").parquet(out)
     metrics = classification_metrics(stored, ["k", "model", "fold"])

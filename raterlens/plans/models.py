@@ -55,8 +55,8 @@ class Prepared:
 
 
 def _fit_family_per_k(prep: Prepared, family: str) -> dict[int, mdl.FittedModel]:
-    fits = mdl.fit_all([(mdl.fit_model, family, prep.train(k), prep.kept[k]) for k in prep.ks])
-    return dict(zip(prep.ks, fits))
+    fitted = mdl.fit_models([family], {k: prep.train(k) for k in prep.ks}, prep.kept)
+    return {k: fitted[k, family] for k in prep.ks}
 
 
 def _family_predictions(spark: SparkSession, root: str, family: str) -> DataFrame:
@@ -97,9 +97,7 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_everything(prep: Prepared) -> dict[tuple[int, str], mdl.FittedModel]:
-    keys = [(k, fam) for k in prep.ks for fam in mdl.FAMILIES]
-    fits = mdl.fit_all([(mdl.fit_model, fam, prep.train(k), prep.kept[k]) for k, fam in keys])
-    return dict(zip(keys, fits))
+    return mdl.fit_models(mdl.FAMILIES, {k: prep.train(k) for k in prep.ks}, prep.kept)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,22 @@
 
 import pytest
 
+from raterlens.plans import classification as cls
 from raterlens.plans import models as mdl
 
 
+@pytest.mark.parametrize("job", [mdl.logistic_regression, mdl.random_forest, mdl.boosted_trees_depthwise, mdl.boosted_trees_leafwise])
+def test_holdout_accuracy_reaches_the_largest_class(spark, sf0001, job):
+    keys = ["k", "comment_id", "subreddit"]
+    inputs = cls.scaled_model_inputs(spark, sf0001).select(*keys, "split", "cluster").toPandas()
+    found = job(spark, sf0001).toPandas().merge(inputs[inputs["split"] == "test"], on=keys)
+    for k, test in found.groupby("k"):
+        train = inputs[(inputs["k"] == k) & (inputs["split"] == "train")]
+        largest = train["cluster"].value_counts().idxmax()
+        assert len(test) == ((inputs["k"] == k) & (inputs["split"] == "test")).sum()
+        assert (test["predicted"] == test["cluster"]).mean() >= (test["cluster"] == largest).mean() - 0.02
+
+
 def test_cross_validation_metrics(spark, sf0001):
     rows = mdl.cross_validate(spark, sf0001).collect()
     assert len(rows) == 2 * 4 * 5 * 7

@@ -1,4 +1,4 @@
-"""Classifier families, boosting histogram sources and persistence on small learnable data."""
+"""Classifier families, boosting and persistence on small learnable data."""
 
 import numpy as np
 import pytest
@@ -40,20 +40,47 @@ def test_family_beats_majority_and_reloads(spark, tmp_path, learnable, family):
     assert all(v >= 0 for _, v in mdl.importances(fitted))
 
 
-@pytest.mark.parametrize("params", [bst.depthwise_params(n_rounds=3), bst.leafwise_params(3, n_rounds=3, max_leaves=6)])
-def test_spark_and_local_histograms_grow_the_same_trees(learnable, params):
-    train = learnable.filter(F.col("split") == "train")
-    local = bst.fit_boosted(train, "scaled", "cluster", 3, params)
-    distributed = bst.fit_boosted(train, "scaled", "cluster", 3, params, local_limit=0)
-    for r_local, r_dist in zip(local.trees, distributed.trees):
-        for a, b in zip(r_local, r_dist):
-            assert a.feature == b.feature and a.bin == b.bin
-            assert np.allclose(a.value, b.value, atol=1e-9)
+def _brute_force_first_split(x, y, c, n_classes, params):
+    """Best first cut for class c over all values, from zero margins."""
+    p = 1 / n_classes
+    g, h = p - (y == c), np.full(len(y), params.hessian_factor * p * (1 - p))
+
+    def score(rows):
+        return g[rows].sum() ** 2 / (h[rows].sum() + params.reg_lambda)
+
+    best = (-1.0, None, None)
+    for f in range(x.shape[1]):
+        for cut in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= cut
+            if min(left.sum(), (~left).sum()) >= params.min_child_rows and min(h[left].sum(), h[~left].sum()) >= params.min_child_weight:
+                best = max(best, (score(left) + score(~left) - score(left | ~left), f, cut), key=lambda b: b[0])
+    return best
+
+
+@pytest.mark.parametrize("make", [lambda n: bst.depthwise_params(n_rounds=2), lambda n: bst.leafwise_params(n, n_rounds=2, max_leaves=6)])
+def test_models_fitted_together_equal_single_fits_and_brute_force(learnable, make):
+    coarse = learnable.withColumn("scaled", F.transform("scaled", lambda v: F.round(v, 1)))
+    trains = {"all": coarse, "two": coarse.filter("cluster < 2")}
+    together = bst.fit_boosted(trains, "scaled", "cluster", make)
+    for name, train in trains.items():
+        alone = bst.fit_boosted({name: train}, "scaled", "cluster", make)[name]
+        pdf = train.toPandas()
+        x, y = np.stack(pdf["scaled"].to_numpy()), pdf["cluster"].to_numpy()
+        assert np.allclose(alone.margins(x), together[name].margins(x), atol=1e-9)
+        for c, tree in enumerate(alone.trees[0]):
+            gain, _, _ = _brute_force_first_split(x, y, c, len(alone.classes), make(len(alone.classes)))
+            assert tree.gain[0] == pytest.approx(gain * (0.5 if alone.growth == "depthwise" else 1))
+
+
+def test_rows_above_the_bound_are_sampled(learnable):
+    train, test = (learnable.filter(F.col("split") == part) for part in ("train", "test"))
+    model = bst.fit_boosted({0: train}, "scaled", "cluster", lambda n: bst.depthwise_params(n_rounds=5, max_rows=240))[0]
+    assert _accuracy(bst.predict_boosted(model, test, "scaled", ["cluster"])) > 0.6
 
 
 def test_leafwise_respects_leaf_limit(learnable):
     train = learnable.filter(F.col("split") == "train")
-    model = bst.fit_boosted(train, "scaled", "cluster", 3, bst.leafwise_params(3, n_rounds=2, max_leaves=5))
+    model = bst.fit_boosted({0: train}, "scaled", "cluster", lambda n: bst.leafwise_params(n, n_rounds=2, max_leaves=5))[0]
     for round_trees in model.trees:
         for tree in round_trees:
             assert sum(1 for f in tree.feature if f < 0) <= 5
@@ -66,7 +93,7 @@ def test_boosting_loss_falls(learnable):
     y = pdf["cluster"].to_numpy()
     losses = []
     for rounds in (1, 5, 20):
-        m = bst.fit_boosted(train, "scaled", "cluster", 3, bst.depthwise_params(n_rounds=rounds))
+        m = bst.fit_boosted({0: train}, "scaled", "cluster", lambda n, r=rounds: bst.depthwise_params(n_rounds=r))[0]
         z = m.margins(x)
         p = np.exp(z - z.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
