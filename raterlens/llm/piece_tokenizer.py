@@ -28,7 +28,9 @@ from sentencepiece import sentencepiece_model_pb2
 from raterlens.llm.text_arrays import chunks, mix, text_buffers
 
 SPACE = 0x2581
-CHUNK = 2 << 20
+#: Characters that are hashed at a time, and cells of the word matrices that advance together.
+BLOCK = 1 << 20
+CELLS = 1 << 18
 MERGED = 1
 BYTE = 6
 NEVER = np.iinfo(np.int64).max
@@ -226,7 +228,7 @@ class Encoder:
         owners, places, pieces = [], [], []
         for width in np.unique(classes):
             own = np.flatnonzero(classes == width)
-            step = max(1, (1 << 20) // int(width))
+            step = max(1, CELLS // int(width))
             for i in range(0, len(own), step):
                 some = own[i:i + step]
                 at = np.minimum(starts[some, None] + np.arange(width), len(codes) - 1)
@@ -277,14 +279,23 @@ class Encoder:
         begins[bounds[:-1][bounds[:-1] < len(codes)]] = True
         starts = np.flatnonzero(begins)
         sizes = np.diff(np.append(starts, len(codes)))
+        ids, counts = [], []
+        for i, j in chunks(np.append(starts, len(codes)), BLOCK):
+            block = codes[starts[i]:starts[j - 1] + sizes[j - 1]]
+            found, each = self._block(block, starts[i:j] - starts[i], sizes[i:j])
+            ids.append(found), counts.append(each)
+        ends = np.cumsum(np.concatenate(counts))
+        return np.concatenate(ids), np.append(0, ends)[np.searchsorted(starts, bounds)]
+
+    def _block(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the words that make up the block, and how many each has."""
         running = _running(codes)
         hashes = _span_hash(running[starts], running[starts + sizes], starts, len(codes))
         words, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = self._remember(words, codes, starts[first], sizes[first])
         each = self.seen_count[at][inverse]
         ends = np.cumsum(each)
-        ids = self.seen_pieces[np.repeat(self.seen_at[at][inverse] - (ends - each), each) + np.arange(ends[-1])]
-        return ids, np.append(0, ends)[np.searchsorted(starts, bounds)]
+        return self.seen_pieces[np.repeat(self.seen_at[at][inverse] - (ends - each), each) + np.arange(ends[-1])], each
 
 
 def decode(ids: np.ndarray, model: PieceModel) -> str:
@@ -310,7 +321,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, keep: tuple[str, .
         encoder = Encoder(shared.value)
         for batch in batches:
             _, bounds = text_buffers(batch.column(1))
-            for i, j in chunks(bounds, CHUNK):
+            for i, j in chunks(bounds, BLOCK):
                 part = batch.slice(i, j - i)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids, offsets = encoder.encode(texts)
