@@ -3,7 +3,7 @@
 Split and fold membership follow a reproducible hash order: ascending
 ``md5('<seed>:' || item)``, then item, then group.  A window partitioned by
 class alone would put each class into one task, so ranks are computed
-within (class, first two hex digits of the hash) - 256 buckets per class
+within (class, first three hex digits of the hash) - 4,096 buckets per class
 in hash order - and offset by the sizes of the earlier buckets, taken from
 a small count table.
 """
@@ -11,6 +11,7 @@ a small count table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def hash_key(seed: int = 42) -> Column:
 
 def _ranked_within(df: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     """Adds ``_rank`` (0-based) in hash order within ``by`` without one task per class."""
-    keyed = df.withColumn("_h", hash_key(seed)).withColumn("_b", F.substring("_h", 1, 2))
+    keyed = df.withColumn("_h", hash_key(seed)).withColumn("_b", F.substring("_h", 1, 3))
     local = Window.partitionBy(*by, "_b").orderBy("_h", ITEM, F.col(GROUP).asc_nulls_last())
     keyed = keyed.withColumn("_local", F.row_number().over(local) - 1)
     sizes = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_size"))
@@ -93,18 +94,19 @@ def _ranked_within(df: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
 def class_quotas(counts: DataFrame, train: float = 0.9) -> DataFrame:
     """Train rows per (k, class): floor of the share, remaining places by largest remainder.
 
-    The share is applied with integer arithmetic (tenths), so no rounding
+    The share is applied as a fraction of whole numbers, so no rounding
     residue can move a row.
     """
-    tenths = int(round(train * 10))
+    share = Fraction(train).limit_denominator(10_000)
+    parts, of = share.numerator, share.denominator
     n_k = Window.partitionBy("k")
     by_rem = Window.partitionBy("k").orderBy(F.desc("_rem"), F.asc("cluster"))
     q = counts.select(
         "k", "cluster", "n",
-        F.floor(F.col("n") * tenths / 10).cast("long").alias("_base"),
-        ((F.col("n") * tenths) % 10).alias("_rem"),
+        F.floor(F.col("n") * parts / of).cast("long").alias("_base"),
+        ((F.col("n") * parts) % of).alias("_rem"),
     )
-    q = q.withColumn("_total", F.floor(F.sum("n").over(n_k) * tenths / 10).cast("long"))
+    q = q.withColumn("_total", F.floor(F.sum("n").over(n_k) * parts / of).cast("long"))
     q = q.withColumn("_left", F.col("_total") - F.sum("_base").over(n_k))
     q = q.withColumn("_pos", F.row_number().over(by_rem))
     return q.select("k", "cluster", (F.col("_base") + F.when(F.col("_pos") <= F.col("_left"), 1).otherwise(0)).alias("quota"))

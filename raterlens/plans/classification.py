@@ -63,7 +63,8 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 def scaled_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Model features standardised with train-only statistics."""
     matrix = feature_matrix_table(spark, root)
-    scaled, _ = smp.scaled_inputs(matrix, smp.stratified_split(matrix))
+    split = store(smp.stratified_split(matrix), spark, "model_split")  # read for the scaler and for the rows
+    scaled, _ = smp.scaled_inputs(matrix, split)
     return scaled
 
 

@@ -29,6 +29,9 @@ FEATURE_OUTPUT = (
     "example_very_unclear", "unclear_fraction", "annotator_disagreement_score",
 )
 
+#: Every batch adds a folder to the result table, so a backlog is read in few, large ones.
+FILES_PER_BATCH = 1000
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,7 +54,7 @@ def stream_source(spark: SparkSession, path: str):
 
 def start_item_features_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, taxonomy: Taxonomy,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True,
 ):
     """Start the streaming job over Parquet files arriving under ``source``."""
     reader, folder = stream_source(spark, source)
@@ -93,7 +96,7 @@ def read_item_features_table(spark: SparkSession, table: str) -> DataFrame:
 
 def run_item_features_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, taxonomy: Taxonomy,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process everything available under ``source`` and return the maintained table."""
     query = start_item_features_stream(spark, source, table, checkpoint, taxonomy, max_files_per_trigger)

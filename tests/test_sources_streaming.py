@@ -42,7 +42,7 @@ def test_stream_with_late_rows_and_restart_equals_batch(spark, tmp_path):
 
     land(early, "part0")
     land(middle, "part1")
-    q = start_item_features_stream(spark, str(source) + "/*", table, checkpoint, DEFAULT_TAXONOMY)
+    q = start_item_features_stream(spark, str(source) + "/*", table, checkpoint, DEFAULT_TAXONOMY, max_files_per_trigger=1)
     q.awaitTermination()
     land(late, "part2")
     q = start_item_features_stream(spark, str(source) + "/*", table, checkpoint, DEFAULT_TAXONOMY)
