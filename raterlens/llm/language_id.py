@@ -265,13 +265,13 @@ def fit_languages(documents: DataFrame, shared_cells: int = 1 << 23,
     With more than ``shared_cells`` distinct n-grams times languages the models
     stay in Spark tables instead of being sent to every executor; they are the
     same.  The rejection limits come from at most ``calibration_rows`` rows,
-    chosen by hash.
+    chosen by hash.  Without any such row the model has no languages.
     """
     checkpoint_root(documents.sparkSession)
     counts = count_grams(documents).checkpoint()
     languages = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
     if not languages:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel((), (), (), (), (), 0.0)
     if counts.select("gram").distinct().count() * len(languages) > shared_cells:
         model = store_model(languages, counts)
     else:
@@ -316,7 +316,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | StoredLangua
     ``accepted`` is false where the text fits its best language worse than
     99.9% of the calibration texts.  A null text, or one without a letter, is
     ``und`` with score 0 and null entropy.  Equal cross-entropies go to the
-    language that sorts first.
+    language that sorts first.  A model without languages finds every text
+    ``und``.
     """
     kinds = dict(documents.dtypes)
     fields = ["doc_id", "lang_pred", "score", "entropy", "margin", "accepted"]
@@ -327,6 +328,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | StoredLangua
     rows = documents.select("doc_id", "text", *keep)
     if isinstance(model, StoredLanguageModel):
         return _identify_in_blocks(rows, model, names, schema)
+    if not model.languages:
+        nothing = F.lit(None).cast("double")
+        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("entropy"),
+                           nothing.alias("margin"), F.lit(False).alias("accepted"), *keep)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
