@@ -7,11 +7,13 @@ start at an anchor are sorted, about one in thirty.
 1.  Anchors are counted by hash; those that occur once are done with.
 2.  The suffixes of the others, with the bytes before them that belong to
     them, are partitioned by range of their leading bytes; Spark samples the
-    splitters.  Equal leading bytes stay together, and very common ones are
-    first spread over several parts, of which only the earliest copies meet.
+    splitters.  Equal leading bytes stay together, but very common ones are
+    spread over several parts.
 3.  Each bucket is sorted by multikey quicksort, eight bytes at a time, and
     strings equal to an earlier one are marked.
-4.  Each document gathers its marks and drops the bytes they cover.
+4.  The strings of spread suffixes that no earlier one in their part equals are
+    compared between the parts by digest: the first of each digest stays.
+5.  Each document gathers its marks and drops the bytes they cover.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ TOGETHER = 4096
 SKETCH_BITS = 27
 MOST_COMMON = 100_000
 SUFFIX = "doc_id long, start long, before binary, suffix binary, parts int"
+#: A run of marked strings, or a suffix whose ``fresh`` strings (one byte each, 1 if so) are still to be compared.
+JUDGED = "doc_id long, start long, count long, before binary, suffix binary, fresh binary"
 
 
 @lru_cache(maxsize=1)
@@ -207,9 +211,15 @@ def _judge(rows: pa.Table, length: int) -> pa.Table:
     marked = pa.table({
         "doc_id": rows["doc_id"].take(pa.array(row[first])), "start": pa.array(starts[first]),
         "count": pa.array(np.add.reduceat(count, first) if len(first) else first), "before": pa.nulls(len(first), pa.binary()),
-        "suffix": pa.nulls(len(first), pa.binary()), "parts": pa.nulls(len(first), pa.int32())})
-    waiting = rows.filter(pa.array(~copy & (np.asarray(rows["parts"]) > 1)))
-    waiting = waiting.append_column("count", pa.nulls(len(waiting), pa.int64())).select(marked.column_names)
+        "suffix": pa.nulls(len(first), pa.binary()), "fresh": pa.nulls(len(first), pa.binary())})
+    edges = np.append(0, np.cumsum(lead + tail - length + 1))
+    change = np.zeros(edges[-1] + 1, np.int32)
+    np.add.at(change, edges[row] + offset, 1)
+    np.add.at(change, edges[row] + offset + count, -1)
+    fresh = (np.cumsum(change[:-1]) == 0).astype(np.uint8)
+    left_over = np.flatnonzero(~copy & (np.asarray(rows["parts"]) > 1))
+    waiting = rows.take(pa.array(left_over)).append_column("count", pa.nulls(len(left_over), pa.int64()))
+    waiting = waiting.append_column("fresh", _slices(fresh, edges[left_over], edges[left_over + 1])).select(marked.column_names)
     return pa.concat_tables([marked, waiting.cast(marked.schema)])
 
 
@@ -236,9 +246,21 @@ def _repeats(suffixes: DataFrame, length: int) -> DataFrame:
         if held:
             yield from _judge(pa.Table.from_batches(held).drop_columns(["lead", "part"]), length).to_batches()
 
-    keyed = suffixes.withColumn("lead", F.substring("suffix", 1, GRAM)).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    keyed = suffixes.withColumn("lead", F.substring("suffix", 1, GRAM)).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")).cast("int"))
     return keyed.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part").mapInArrow(
-        judge, "doc_id long, start long, count long, before binary, suffix binary, parts int")
+        judge, JUDGED)
+
+
+def _repeats_between_parts(waiting: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``count`` of each fresh string that is not the first of its kind."""
+    offset = F.explode(F.sequence(F.lit(1), F.octet_length("fresh"))).alias("offset")
+    strings = waiting.select("doc_id", "start", "fresh", F.concat("before", "suffix").alias("bytes"), offset)
+    strings = strings.where(F.substring("fresh", F.col("offset"), F.lit(1)) == F.lit(b"\1")).select(
+        "doc_id", (F.col("start") + F.col("offset") - 1).alias("start"),
+        F.unhex(F.md5(F.substring("bytes", F.col("offset"), F.lit(length)))).alias("digest"))
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(first, "digest").where(place > F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("count"))
 
 
 def _anchor_keys(rows: DataFrame, length: int) -> DataFrame:
@@ -335,8 +357,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError(f"length must be at least {GRAM + 8}")
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     once = _repeats(_suffixes(rows, _anchor_keys(rows, length), length), length).checkpoint()
-    again = _repeats(once.where("suffix is not null").select("doc_id", "start", "before", "suffix", F.lit(1).alias("parts")), length)
-    marks = once.where("suffix is null").select("doc_id", "start", "count").union(again.select("doc_id", "start", "count"))
+    between = _repeats_between_parts(once.where("suffix is not null"), length)
+    marks = once.where("suffix is null").select("doc_id", "start", "count").union(between)
     listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

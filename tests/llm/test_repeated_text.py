@@ -3,7 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from raterlens.llm import repeated_text
 from raterlens.llm.repeated_text import multikey_sort, remove_repeats
 
 SCHEMA = "doc_id long, text string"
@@ -54,6 +56,25 @@ def test_very_common_passage_is_compared_in_parts(spark, monkeypatch):
     assert {r["doc_id"]: tuple(r)[1:] for r in result} == brute_force(rows, 100)
 
 
+def test_common_line_before_different_texts_never_meets_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "TOGETHER", 8)
+    largest, repeats = [], repeated_text._repeats
+
+    def watched(suffixes, length):
+        groups = suffixes.groupBy(F.substring("suffix", 1, repeated_text.GRAM)).agg((F.count("*") / F.max("parts")).alias("n"))
+        largest.append(groups.agg(F.max("n")).first()[0])
+        return repeats(suffixes, length)
+
+    monkeypatch.setattr(repeated_text, "_repeats", watched)
+    rng = random.Random(7)
+    line = words(rng, 30).encode()[:90].decode(errors="ignore")
+    rows = [(i, f"{words(rng, 30)} {line} {rng.choice('abc') * 12} {words(rng, 30)}") for i in range(200)]
+    rows.append((1000, " ".join(f"{line} {words(rng, 20)}" for _ in range(50))))
+    result = remove_repeats(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in result} == brute_force(rows, 100)
+    assert max(largest) <= 8
+
+
 def test_text_longer_than_a_segment(spark, monkeypatch):
     monkeypatch.setattr("raterlens.llm.repeated_text.SEGMENT", 1000)
     rng = random.Random(6)
