@@ -27,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
-#: Base64 of a DER sequence starts with M, that of an OpenSSH key with b3; lines may be folded.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]|b3)[A-Za-z0-9+/]{38,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Base64 of a DER sequence starts with M, that of an OpenSSH key with b3; an escaped line break may stand before it.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-Za-z0-9+/]|b3)[A-Za-z0-9+/]{38,}")
+#: A further line of base64; in source code and JSON line breaks are escaped.
+BASE64_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)?([A-Za-z0-9+/]+)")
 OPENSSH = b"openssh-key-v1\0"
 INTEGER, BIT_STRING, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
@@ -83,6 +85,59 @@ def _decoded(text: str, url_safe: bool = False) -> bytes:
         return b""
 
 
+def _read_base64(text: str, at: int, wanted: int) -> tuple[str, int]:
+    """Up to ``wanted`` characters of folded base64 from ``at`` on, and where they end."""
+    parts = []
+    while wanted and (line := BASE64_LINE.match(text, at)):
+        parts.append(line[1][:wanted])
+        wanted -= len(parts[-1])
+        at = line.start(1) + len(parts[-1])
+    return "".join(parts), at
+
+
+def _der_key_size(head: bytes) -> int | None:
+    """Size of the DER sequence that starts with these bytes, if its first field is a version number."""
+    more = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[0] != SEQUENCE or more > 4 or head[2 + more:4 + more] != bytes([INTEGER, 1]):
+        return None
+    return 2 + more + (int.from_bytes(head[2:2 + more], "big") if more else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Size of an OpenSSH key file: three strings, the number of keys, each public key and the private part."""
+    at, strings = len(OPENSSH), 3
+    while strings and at < len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        strings -= 1
+    strings = int.from_bytes(data[at:at + 4], "big") + 1
+    at += 4
+    while strings and at < len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        strings -= 1
+    return min(at, len(data))
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in base64; the lengths inside the key decide where it ends."""
+    at = 0
+    while found := BASE64_KEY.search(text, at):
+        start, at = found.start(), found.end()
+        head = _decoded(text[start:start + 16])
+        if OPENSSH.startswith(head):
+            run = _read_base64(text, start, len(text))[0]
+            size = _openssh_size(_decoded(run[:len(run) - (len(run) % 4 == 1)]))
+        else:
+            size = _der_key_size(head)
+        if size is None:
+            continue
+        wanted = -(-size * 4 // 3)
+        key, end = _read_base64(text, start, wanted)
+        if len(key) == wanted and is_private_key(_decoded(key)):
+            padding = -wanted % 4
+            at = end + padding if text.startswith("=" * padding, end) else end
+            yield start, at
+
+
 def is_token_header(part: str) -> bool:
     """Whether the first part of a dotted token is a JSON header that names an algorithm."""
     try:
@@ -103,7 +158,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [(*m.span(), "token") for m in TOKEN.finditer(text) if is_token_header(m[1])]
-    found += [(*m.span(), "key") for m in BASE64_KEY.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [(*span, "key") for span in _base64_keys(text)]
     found += [(*m.span(), "key") for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
