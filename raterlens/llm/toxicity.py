@@ -3,7 +3,8 @@
 A word stem scores its log-odds between toxic and other labelled texts under a
 Dirichlet prior, less a few standard errors, so that only stems with
 evidence score above zero; every other word costs a small drift.  One linear
-scan per text finds all maximal segments.  Under clean text the best of them
+scan per text finds all maximal segments.  In scripts without spaces
+overlapping runs of a few characters take the place of words.  Under clean text the best of them
 follows an extreme-value law whose decay ``decay`` solves E[exp(decay * score)]
 = 1, so ``decay * best - log(words)`` compares texts of any length; a logistic
 curve turns it into a probability.
@@ -11,8 +12,10 @@ curve turns it into a probability.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raterlens.llm.calibration import fit_logistic
-from raterlens.llm.text_arrays import chunks, hash_spans, text_buffers, word_bounds
+from raterlens.llm.text_arrays import chunks, hash_spans, text_buffers
 
 BUCKET_BITS = 20
 STEM_LETTERS = 5
 NO_EVIDENCE = -10.0
+#: Scripts written without spaces: first and last character, and how many characters stand for a word.
+UNSPACED = (
+    (0x3005, 0x3007, 2), (0x3040, 0x30FF, 2), (0x31F0, 0x31FF, 2), (0x3400, 0x4DBF, 2), (0x4E00, 0x9FFF, 2), (0xF900, 0xFAFF, 2),
+    (0xFF66, 0xFF9F, 2), (0x1B000, 0x1B16F, 2), (0x20000, 0x3FFFF, 2),  # Chinese and Japanese
+    (0x0E00, 0x0EFF, 4), (0x0F00, 0x0FFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4), (0x1950, 0x19FF, 4), (0x1A20, 0x1AAF, 4),
+    (0x1B00, 0x1B7F, 4), (0xA980, 0xA9FF, 4), (0xAA60, 0xAADF, 4),  # Thai, Lao, Tibetan, Burmese, Khmer and their neighbours
+)
 PASSAGES = "array<struct<start: long, end: long, score: double>>"
 
 
@@ -48,17 +58,51 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(value, -500, 500)))
 
 
-def _separators() -> np.ndarray:
-    """Every ASCII character but letters and digits."""
-    return np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """By character: 0 between words, 1 in a word, more for the length of the runs in a script without spaces."""
+    kinds = np.ones(0x110000, np.uint8)
+    for first, last, size in UNSPACED:
+        kinds[first:last + 1] = size
+    outside = [c < 128 and not chr(c).isalnum() or unicodedata.category(chr(c)) in ("Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Zs", "Zl", "Zp", "Cc")
+               for c in range(0x20000)]
+    kinds[:0x20000][outside] = 0
+    return kinds
+
+
+def _character_kinds(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The kind of the character that starts at each of these bytes."""
+    first = data[letters]
+    kinds = _kinds()[first]
+    wide = np.flatnonzero(first >= 0xC0)
+    more = 1 + (first[wide] >= 0xE0).astype(np.int64) + (first[wide] >= 0xF0)
+    codes = first[wide] & (0x3F >> more)
+    for k in range(1, 4):
+        following = data[np.minimum(letters[wide] + k, len(data) - 1)] & 0x3F
+        codes = np.where(more >= k, codes << 6 | following, codes)
+    kinds[wide] = _kinds()[np.minimum(codes, 0x10FFFF)]
+    return kinds
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and buckets of the words; inflected forms share the bucket of their first letters."""
-    starts, ends = word_bounds(data, bounds, _separators())
-    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(STEM_LETTERS + 1, len(data)))
-    stems = np.minimum(ends, letters[np.searchsorted(letters, starts) + STEM_LETTERS])
-    return starts, ends, (hash_spans(data, starts, stems) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    letters = np.flatnonzero((data & 0xC0) != 0x80)
+    kinds = _character_kinds(data, letters)
+    change = np.ones(len(letters) + 1, bool)
+    change[1:-1] = kinds[1:] != kinds[:-1]
+    change[np.searchsorted(letters, bounds)] = True
+    edges = np.flatnonzero(change)
+    runs = np.flatnonzero(kinds[edges[:-1]])
+    first, last, size = edges[runs], edges[runs + 1], kinds[edges[runs]].astype(np.int64)
+    spaced = size == 1
+    count = np.where(spaced, 1, np.maximum(last - first - size + 1, 1))
+    begin = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    last, size, spaced = (np.repeat(x, count) for x in (last, size, spaced))
+    end = np.where(spaced, last, np.minimum(begin + size, last))
+    stem = np.minimum(end, begin + STEM_LETTERS)
+    place = np.append(letters, len(data))
+    starts, ends = place[begin], place[end]
+    return starts, ends, (hash_spans(data, starts, place[stem]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
