@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raterlens.llm import chat_format, secret_scan
+from raterlens.llm import address_rules, chat_format, filter_audit, secret_scan
 from raterlens.llm.inner_product_search import top_inner_products
 from raterlens.llm.language_id import fit_languages, identify_languages
 from raterlens.llm.near_duplicates import near_duplicate_groups
@@ -13,10 +15,15 @@ from raterlens.llm.piece_tokenizer import encode_documents, load_pieces
 from raterlens.llm.repeated_text import remove_repeats
 from raterlens.llm.source_mix import mix_sources
 from raterlens.llm.toxicity import find_toxic_passages, fit_toxicity
+from raterlens.llm.vector_codes import encode_vectors, fit_codebooks
 from raterlens.llm.vector_graph import nearest_neighbours
+from raterlens.session import checkpoint_root
 
 BASE_KINDS = ("assign", "access", "hex")
 
+#: Which web sites to take or leave.
+SITES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,3 +104,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest integer inner products of every fiftieth vector."""
     return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four bytes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = _table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    checkpoint_root(spark)
+    encoded = encode_vectors(vectors, books).checkpoint()
+    by_label = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per language."""
+    marked = filter_audit.mark_documents(_table(spark, folder, "documents"))
+    return filter_audit.audit_orders(marked, _table(spark, folder, "labels"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed: by the rule for its site, else by the words in it."""
+    rules = address_rules.site_rules(spark, SITES).union(address_rules.word_rules(spark))
+    winner = F.col("winner")
+    return address_rules.judge_addresses(_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", F.when(winner["level"] == 1, winner["rule"]).alias("rule"),
+        F.coalesce(winner["verdict"], F.lit("allow")).alias("verdict"), F.when(winner["level"] == 0, winner["rule"]).alias("word"))
