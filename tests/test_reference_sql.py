@@ -8,6 +8,7 @@ from raterlens.plans import clustering as clu
 from raterlens.plans import features as feat
 from raterlens.plans import inspection as insp
 from raterlens.plans import profiling as prof
+from raterlens.plans import raters as rat
 from raterlens.plans.oracle import sql_names, sql_text
 
 JOBS = {
@@ -28,6 +29,9 @@ JOBS = {
     "annotator_slots": insp.annotator_slots,
     "raters_agree": insp.raters_agree,
     "csv_stage_round_trip": insp.csv_stage_round_trip,
+    "emotion_agreement": rat.emotion_agreement,
+    "rater_profiles": rat.rater_profiles,
+    "emotion_confusions": rat.emotion_confusions,
     "holdout_ids": insp.holdout_ids,
     "restrict_to_holdout": insp.restrict_to_holdout,
     "text_lookup": insp.text_lookup,
