@@ -1,13 +1,8 @@
 """Text measures with Unicode whitespace.
 
-Words are maximal runs of characters outside Unicode's White_Space
-property: tab, line feed, vertical tab, form feed, carriage return, space,
-next line, no-break space, ogham space mark, the spaces U+2000 to U+200A,
-line and paragraph separators, narrow no-break space, medium mathematical
-space and ideographic space.  Spark evaluates ``(?U)\\S+`` (Java's Unicode
-mode), which is that class and runs several times faster than the same
-class spelt out; ``WHITESPACE_CLASS`` spells it out for engines without
-such a mode.
+Words are maximal runs of characters outside Unicode's White_Space property and
+outside U+001C to U+001F, the separators between files, groups, records and
+units.  ``\\s`` is that property in Java's Unicode mode.
 """
 
 from __future__ import annotations
@@ -15,11 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITESPACE_CLASS = (
-    r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-WORD_PATTERN = r"(?U)\S+"
+WORD_PATTERN = r"(?U)[^\s\x1C-\x1F]+"
 
 
 def char_len(text: Column) -> Column:

@@ -30,6 +30,8 @@ from raterlens.operators.features import FEATURE_COLUMNS, GROUP
 ship_module(__name__)
 
 STATS = ("mean", "std", "median", "min", "max")
+#: Distances this close are a tie.
+TIE = 1e-9
 
 
 def vector_columns(cols: Sequence[str] = FEATURE_COLUMNS) -> list[str]:
@@ -277,6 +279,34 @@ def best_k(scores: DataFrame, score_col: str) -> DataFrame:
     return scores.filter(F.col(score_col).isNotNull()).orderBy(F.desc(score_col), F.asc("k")).limit(1).select("k", score_col)
 
 
+def place_groups(vectors: DataFrame, assignments: DataFrame, cols: Sequence[str], group: str = GROUP) -> DataFrame:
+    """The nearest cluster of every group that a clustering does not know: (k, group, cluster, distance).
+
+    A cluster's centre is the mean vector of its assigned groups; the new
+    groups do not move it.  Clusters without any vector have no centre, and a k
+    without centres gives no rows.  Distances within ``TIE`` are equal; the
+    smallest cluster then counts.  Vectors must be complete.
+    """
+    members = assignments.select("k", group, "cluster").join(vectors, group)
+    centers = members.groupBy("k", "cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("center"))
+    # One row per k, as long as its clusters are many.
+    per_k = centers.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("cluster", "center"))).alias("centers"))
+    # Every vector meets every k: members by their assignment, the others through the list of ks.
+    ks = assignments.agg(F.array_sort(F.collect_set("k"))).first()[0]
+    points = as_points(vectors, cols, group).select("pid", "vec", F.explode(F.array(*[F.lit(k) for k in ks]).cast("array<int>")).alias("k"))
+    known = assignments.select("k", F.col(group).alias("pid"))
+
+    def distance(center: Column) -> Column:
+        squares = F.zip_with("vec", center["center"], lambda a, b: (a - b) * (a - b))
+        return F.struct(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"), center["cluster"].alias("cluster"))
+
+    far = points.join(known, ["k", "pid"], "left_anti").join(per_k, "k").select("k", "pid", F.transform("centers", distance).alias("far"))
+    nearest = F.array_min(F.transform("far", lambda d: d["distance"]))
+    best = far.withColumn("nearest", nearest).select(
+        "k", F.col("pid").alias(group), F.element_at(F.filter("far", lambda d: d["distance"] <= F.col("nearest") + TIE), 1).alias("best"))
+    return best.select("k", group, "best.cluster", "best.distance")
+
+
 # --- k-means -----------------------------------------------------------------
 
 

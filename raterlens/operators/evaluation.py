@@ -8,10 +8,16 @@ whatever the number of predictions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from raterlens.functions.shipping import ship_module
+
+ship_module(__name__)
 
 METRICS = (
     "accuracy",
@@ -23,6 +29,15 @@ METRICS = (
     "weighted_f1",
 )
 
+#: Metrics of display tables and their titles.
+TITLES = {
+    "accuracy": "Accuracy",
+    "macro_precision": "Macro Precision",
+    "macro_recall": "Macro Recall",
+    "macro_f1": "Macro F1",
+    "weighted_f1": "Weighted F1",
+}
+
 
 def confusion_counts(preds: DataFrame, by: Sequence[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     return preds.groupBy(*by, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
@@ -117,21 +132,48 @@ def prediction_correctness(truth: DataFrame, predictions: DataFrame) -> DataFram
     return holdout_pairs(truth, predictions).withColumn("correct", F.col("predicted") == F.col("actual"))
 
 
-def display_number(col: Column, decimals: int = 3) -> Column:
-    """A fixed-decimal string, rounded half away from zero."""
-    return F.format_string(f"%.{decimals}f", F.round(col, decimals))
+@F.pandas_udf(StringType())
+def display_number(values: pd.Series) -> pd.Series:
+    """Three decimals: the nearest thousandth to the exact binary value, a true tie to the even digit.
+
+    Spark's own formats round the decimal text of a number instead.  Display
+    tables have a row per model, so Python formats them.
+    """
+    return pd.Series([None if pd.isna(v) else f"{v:.3f}" for v in values], dtype=object)
 
 
 def metrics_table(metrics: DataFrame) -> DataFrame:
     """Test metrics per (k, model) as three-decimal strings with a display name."""
-    cols = ("accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1")
     return metrics.select(
         "k", "model",
         F.initcap(F.regexp_replace("model", "_", " ")).alias("display_model"),
-        *[display_number(F.col(c)).alias(c) for c in cols],
+        *[display_number(c).alias(c) for c in TITLES],
     )
 
 
+def comparison_table(document: DataFrame, models: Mapping[str, str]) -> DataFrame:
+    """Per k and metric, each model's cross-validated 'mean ± std' beside its test value.
+
+    ``document`` has the rows of a stored metrics document: (k, model, split,
+    metric, value), where split 'cv' has ``<metric>_mean`` and ``<metric>_std``.
+    ``models`` maps a model to the prefix of its two columns.
+    """
+    metric = F.regexp_replace("metric", "_(mean|std)$", "")
+    shown = document.withColumn("shown", display_number("value"))
+
+    def cell(model: str, split: str, ending: str) -> Column:
+        return F.max(F.when((F.col("model") == model) & (F.col("split") == split) & F.col("metric").endswith(ending), F.col("shown")))
+
+    cells = []
+    for model, prefix in models.items():
+        cells += [F.concat_ws(" ± ", cell(model, "cv", "_mean"), cell(model, "cv", "_std")).alias(f"{prefix}_cv"),
+                  cell(model, "test", "").alias(f"{prefix}_test")]
+    table = shown.groupBy("k", metric.alias("name")).agg(*cells)
+    title = F.create_map(*[F.lit(x) for pair in TITLES.items() for x in pair])
+    return table.where(F.col("name").isin(list(TITLES))).select("k", title[F.col("name")].alias("metric"), *[
+        f"{prefix}_{split}" for prefix in models.values() for split in ("cv", "test")])
+
+
 def compare_to_chance(metrics: DataFrame, truth: DataFrame) -> DataFrame:
     """Macro precision, recall and F1 against uniform chance 1/k and the majority share."""
     counts = truth.groupBy("k", "cluster").agg(F.count(F.lit(1)).alias("_c"))

@@ -102,6 +102,8 @@ def _fit_boosted(family: str, trains: dict, names: dict, features: str = "scaled
 
 def fit_models(families: Sequence[str], trains: dict, names: dict, parallelism: int = 4) -> dict[tuple, FittedModel]:
     """A model per (key of ``trains``, family); boosted models of a family are fitted together."""
+    if not trains:
+        return {}
     jobs = [(_fit_boosted, fam, trains, names) for fam in families if fam in ("xgboost", "lightgbm")]
     single = [(key, fam) for key in trains for fam in families if fam not in ("xgboost", "lightgbm")]
     fits = fit_all([*jobs, *[(fit_model, fam, trains[key], names[key]) for key, fam in single]], parallelism)
@@ -150,8 +152,11 @@ def cross_validate(
     ``rows`` has (k, comment_id, subreddit, scaled, cluster, fold).  Each
     fold's predictions are written to their own folder under ``out``, so the metrics read a stored table instead of
     re-running 40 fits' plans, and a lost executor never refits a model.
+    Without any k there is nothing to validate: the result is empty.
     """
     spark = rows.sparkSession
+    if not feature_names:
+        return spark.createDataFrame([], "k int, model string, fold int, metric string, value double")
     rows = rows.persist()
     ks = sorted(feature_names)
     folds = [(k, f) for k in ks for f in range(n_folds)]

@@ -65,7 +65,7 @@ def null_counts(df: DataFrame) -> DataFrame:
         missing = F.col(f.name).isNull()
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             missing = missing | F.isnan(F.col(f.name))
-        exprs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias(f"_m{len(exprs)}"))
+        exprs.append(F.count_if(missing).alias(f"_m{len(exprs)}"))
     wide = df.agg(*exprs)
     total = F.lit(0).cast("long")
     for i in range(len(exprs)):
@@ -169,7 +169,7 @@ def label_frequency(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, top:
     """Votes per indicator (emotions and neutral), ranked, with the top emotions marked."""
     indicators = taxonomy.indicators
     wide = ann.agg(
-        *[F.sum(F.when(F.col(l) == 1, 1).otherwise(0)).cast("long").alias(l) for l in indicators]
+        *[F.count_if(F.col(l) == 1).alias(l) for l in indicators]
     )
     long = wide.select(_stack([(l, F.col(l)) for l in indicators], "label", "votes").alias("r")).select("r.*")
     is_emotion = F.col("label") != F.lit(taxonomy.neutral)
@@ -198,7 +198,7 @@ def unclear_rate(ann: DataFrame) -> DataFrame:
     """Percentage of rows flagged very unclear among rows with a flag value."""
     flag = F.col("example_very_unclear")
     return ann.agg(
-        (F.lit(100.0) * F.sum(F.when(flag, 1).otherwise(0)) / F.count(flag)).alias("unclear_pct")
+        (F.lit(100.0) * F.count_if(flag) / F.count(flag)).alias("unclear_pct")
     ).select(F.when(F.col("unclear_pct").isNull(), None).otherwise(F.col("unclear_pct")).alias("unclear_pct"))
 
 
@@ -242,9 +242,9 @@ def annotation_summary(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) ->
         any_chosen = any_chosen | F.coalesce(F.col(l) != 0, F.lit(False))
     base = ann.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(F.col("example_very_unclear"), 1).otherwise(0)).alias("_flagged"),
-        F.sum(F.when(F.col(taxonomy.neutral) == 1, 1).otherwise(0)).cast("long").alias("neutral_rows"),
-        F.sum(F.when(any_chosen, 0).otherwise(1)).cast("long").alias("empty_rows"),
+        F.count_if(F.col("example_very_unclear")).alias("_flagged"),
+        F.count_if(F.col(taxonomy.neutral) == 1).alias("neutral_rows"),
+        F.count_if(~any_chosen).alias("empty_rows"),
     )
     items = ann.agg(F.countDistinct(ITEM).alias("n_items"))
     raters = ann.agg(F.countDistinct("rater_id").alias("n_raters"))
@@ -252,8 +252,8 @@ def annotation_summary(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) ->
     one = one_row([base, items, raters, groups])
     return one.select(
         "n_rows", "n_items", "n_raters", "n_groups",
-        (F.col("n_rows") / F.col("n_items")).alias("mean_rows_per_item"),
-        (F.lit(100.0) * F.col("_flagged") / F.col("n_rows")).alias("unclear_pct"),
+        F.try_divide("n_rows", "n_items").alias("mean_rows_per_item"),
+        F.try_divide(100.0 * F.col("_flagged"), "n_rows").alias("unclear_pct"),
         "neutral_rows", "empty_rows",
     )
 
@@ -273,10 +273,10 @@ def quality_report(
         bad = bad | (F.col(l).isNotNull() & ~F.col(l).isin(0, 1))
     totals = ann.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("subreddit").isNull(), 1).otherwise(0)).cast("long").alias("null_subreddit"),
-        F.sum(F.when(F.col("text").isNull(), 1).otherwise(0)).cast("long").alias("null_text"),
-        F.sum(F.when(null_label, 1).otherwise(0)).cast("long").alias("null_label_rows"),
-        F.sum(F.when(bad, 1).otherwise(0)).cast("long").alias("bad_indicator_rows"),
+        F.count_if(F.col("subreddit").isNull()).alias("null_subreddit"),
+        F.count_if(F.col("text").isNull()).alias("null_text"),
+        F.count_if(null_label).alias("null_label_rows"),
+        F.count_if(bad).alias("bad_indicator_rows"),
     )
     distinct_rows = ann.distinct().agg(F.count(F.lit(1)).alias("_d"))
     rater_pairs = ann.groupBy(ITEM, "rater_id").agg(F.count(F.lit(1)).alias("_c")).agg(
@@ -285,7 +285,7 @@ def quality_report(
     groups_per_item = ann.groupBy(ITEM).agg(F.countDistinct("subreddit").alias("_g"))
     items = groups_per_item.agg(
         F.count(F.lit(1)).alias("items"),
-        F.sum(F.when(F.col("_g") >= 2, 1).otherwise(0)).cast("long").alias("multi_group_items"),
+        F.count_if(F.col("_g") >= 2).alias("multi_group_items"),
     )
     names = assigned_groups.select(F.col("subreddit").alias("_s")).distinct()
     assigned_items = (

@@ -137,8 +137,9 @@ def write_metrics_document(metrics: DataFrame, path: str) -> None:
 
 def read_metrics_document(spark: SparkSession, path: str) -> DataFrame:
     """Flatten stored metric documents back to (k, model, split, metric, value) rows."""
-    docs = spark.read.schema("value string, k int").text(path)
-    parsed = docs.select("k", F.from_json("value", "map<string, map<string, map<string, double>>>").alias("doc"))
+    docs = spark.read.schema("value string").text(path)
+    k = F.col("k") if "k" in docs.columns else F.lit(None)  # a store without documents has no partitions
+    parsed = docs.select(k.cast("int").alias("k"), F.from_json("value", "map<string, map<string, map<string, double>>>").alias("doc"))
     models = parsed.select("k", F.explode("doc").alias("model", "splits"))
     splits = models.select("k", "model", F.explode("splits").alias("split", "metrics"))
     return splits.select("k", "model", "split", F.explode("metrics").alias("metric", "value"))

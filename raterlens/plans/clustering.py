@@ -140,7 +140,13 @@ def kmeans_scores(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def _sweep(spark: SparkSession, root: str, ks: Sequence[int], restarts: int, seed: int, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """Assignments and scores of the sweep, both written below ``out_dir``."""
-    scaled = store(clu.standardize_vectors(_stored_vectors(spark, root), VECTOR_COLUMNS), spark, "scaled_vectors")
+    return _sweep_vectors(spark, _stored_vectors(spark, root), ks, restarts, seed, out_dir)
+
+
+def _sweep_vectors(
+    spark: SparkSession, vectors: DataFrame, ks: Sequence[int], restarts: int, seed: int, out_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    scaled = store(clu.standardize_vectors(vectors, VECTOR_COLUMNS), spark, "scaled_vectors")
     assignments = clu.kmeans(scaled, VECTOR_COLUMNS, list(ks), restarts=restarts, seed=seed)
     out = out_dir or stage_dir(spark, "kmeans_sweep")
     assignments = store(assignments, spark, "kmeans_assignments", f"{out}/assignments")
@@ -152,11 +158,59 @@ def _sweep(spark: SparkSession, root: str, ks: Sequence[int], restarts: int, see
     return assignments, scores
 
 
+def segment_communities(
+    spark: SparkSession, root: str, out_dir: str | None = None, ks: Sequence[int] = range(2, 16), restarts: int = 10, seed: int = 42,
+) -> DataFrame:
+    """Cluster all communities afresh, choose k, and label every item with its community's cluster.
+
+    One k-means sweep feeds everything.  The best k has the highest silhouette
+    on unscaled vectors, the smallest on a tie; its labels are stored as
+    ``best``, those of k = 3, 4 and 5 as ``k3``, ``k4`` and ``k5``.  Items whose
+    community is null or has a null statistic keep a null cluster.
+
+    Written below ``out_dir``: ``group_vectors``, ``null_statistics``,
+    ``scores`` and ``assignments`` of the sweep, ``chosen`` (an assignment table
+    per label), ``labelled_items`` (an item table per label) and
+    ``unlabelled_counts``.
+    """
+    out = out_dir or stage_dir(spark, "segment_communities")
+    items = store(_features(TableSet(spark, root)), spark, "item_features", f"{out}/item_features")
+    vectors = store(clu.group_vectors(items), spark, "group_vectors", f"{out}/group_vectors")
+    nulls = store(_null_statistics(vectors), spark, "null_statistics", f"{out}/null_statistics")
+    logger.info("%d null statistics before clustering", nulls.agg(F.sum("null_statistics")).first()[0] or 0)
+
+    assignments, _ = _sweep_vectors(spark, vectors, ks, restarts, seed, out)
+    raw = clu.as_points(clu.complete_vectors(vectors, VECTOR_COLUMNS), VECTOR_COLUMNS)
+    best = clu.best_k(clu.silhouette_by_k(raw, assignments.withColumnRenamed(GROUP, "pid")), "silhouette").first()["k"]
+    logger.info("k = %d has the highest silhouette", best)
+
+    labels = {"best": best} | {f"k{k}": k for k in EXPORT_KS}
+    named = F.explode(F.array(*[F.struct(F.lit(label).alias("label"), F.lit(k).cast("int").alias("k")) for label, k in labels.items()]))
+    per_label = spark.createDataFrame(list(labels.items()), "label string, k int")
+    chosen = store(assignments.join(F.broadcast(per_label), "k").select("label", "k", GROUP, "cluster"), spark, "chosen", f"{out}/chosen", ["label"])
+    labelled = items.select(named.alias("named"), *items.columns).select("named.*", *items.columns).join(
+        chosen.drop("k"), ["label", GROUP], "left").select("label", "k", *items.columns, "cluster")
+    stored = store(labelled, spark, "labelled_items", f"{out}/labelled_items", ["label"])
+    unlabelled = stored.groupBy("label").agg(F.count_if(F.col("cluster").isNull()).alias("unlabelled_rows"))
+    for row in store(unlabelled, spark, "unlabelled_counts", f"{out}/unlabelled_counts").collect():
+        logger.info("%s: %d item rows without a cluster", row["label"], row["unlabelled_rows"])
+    return stored
+
+
+def place_new_communities(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest stored cluster of each community that a stored clustering does not know."""
+    scaled = store(standardized_group_vectors(spark, root), spark, "scaled_vectors")
+    return clu.place_groups(scaled, TableSet(spark, root).group_clusters(), VECTOR_COLUMNS)
+
+
+def _null_statistics(vectors: DataFrame) -> DataFrame:
+    nulls = sum((F.col(c).isNull().cast("long") for c in VECTOR_COLUMNS), F.lit(0).cast("long"))
+    return vectors.select(GROUP, "comment_count", nulls.alias("null_statistics")).where("null_statistics > 0")
+
+
 def group_vector_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Communities with a null statistic, their item count and number of nulls; logs the total."""
-    nulls = sum((F.col(c).isNull().cast("long") for c in VECTOR_COLUMNS), F.lit(0).cast("long"))
-    found = group_vectors_table(spark, root).select(GROUP, "comment_count", nulls.alias("null_statistics"))
-    found = store(found.where("null_statistics > 0"), spark, "group_vector_nulls")
+    found = store(_null_statistics(group_vectors_table(spark, root)), spark, "group_vector_nulls")
     total = found.agg(F.sum("null_statistics")).first()[0] or 0
     logger.info("%d null statistics before clustering", total)
     return found
@@ -179,10 +233,9 @@ def attach_clusters(spark: SparkSession, root: str, out_dir: str | None = None)
     write_table(labelled, f"{out}/labelled", partition_by=["k"])
     stored = spark.read.schema(labelled.schema).parquet(f"{out}/labelled").select(*labelled.columns)
     unmatched = stored.groupBy("k").agg(F.count(F.lit(1)).alias("n_rows"), F.count("cluster").alias("_with"))
-    write_table(
-        unmatched.select("k", (F.col("n_rows") - F.col("_with")).alias("unmatched_rows")),
-        f"{out}/unmatched_counts",
-    )
+    counts = store(unmatched.select("k", (F.col("n_rows") - F.col("_with")).alias("unmatched_rows")), spark, "unmatched", f"{out}/unmatched_counts")
+    for row in counts.collect():
+        logger.info("k = %d: %d item rows without a cluster", row["k"], row["unmatched_rows"])
     return stored
 
 

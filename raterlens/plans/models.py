@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterlens.operators import evaluation as ev
 from raterlens.operators import models as mdl
 from raterlens.operators import sampling as smp
-from raterlens.plans.classification import MODEL_KS, labelled_with_cluster, write_metrics_document
+from raterlens.plans.classification import MODEL_KS, labelled_with_cluster, read_metrics_document, write_metrics_document
 from raterlens.session import stage_dir
 from raterlens.sources.stage_io import store, write_table
 
+logger = logging.getLogger(__name__)
+
 KEYS = ["k", "comment_id", "subreddit"]
+KEY_TYPES = "k int, comment_id string, subreddit string"
+#: Prefix of each model family's columns in the comparison table.
+PREFIXES = {"logistic_regression": "lr", "random_forest": "rf", "xgboost": "xgb", "lightgbm": "lgbm"}
 
 
 class Prepared:
@@ -62,11 +70,12 @@ def _fit_family_per_k(prep: Prepared, family: str) -> dict[int, mdl.FittedModel]
 def _family_predictions(spark: SparkSession, root: str, family: str) -> DataFrame:
     prep = Prepared(spark, root)
     fitted = _fit_family_per_k(prep, family)
-    parts = [mdl.predict(fitted[k], prep.test(k), KEYS) for k in prep.ks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _all_rows(spark, [mdl.predict(fitted[k], prep.test(k), KEYS) for k in prep.ks], f"{KEY_TYPES}, predicted int")
+
+
+def _all_rows(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    """All parts together; an empty table if there was nothing to train on."""
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -127,10 +136,7 @@ def model_persistence(spark: SparkSession, root: str, out_dir: str | None = None
         parts.append(before.join(after, KEYS, "inner").select(
             "k", F.lit(fam).alias("model"), "comment_id", "subreddit", "predicted", "reloaded_predicted"
         ))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return _all_rows(spark, parts, "k int, model string, comment_id string, subreddit string, predicted int, reloaded_predicted int")
 
 
 def classification_experiment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -142,7 +148,9 @@ def classification_experiment(spark: SparkSession, root: str, out_dir: str | Non
     """
     prep = Prepared(spark, root)
     out = out_dir or stage_dir(spark, "experiment")
-    write_table(smp.class_distribution(prep.split), f"{out}/class_counts")
+    counts = store(smp.class_distribution(prep.split), spark, "class_counts", f"{out}/class_counts")
+    for row in counts.orderBy("k", "split", "cluster").collect():
+        logger.info("k = %d, %s: %d rows of cluster %d", row["k"], row["split"], row["n"], row["cluster"])
     kept = {k: prep.kept[k] for k in prep.ks}
     cv = mdl.cross_validate(prep.fold_rows(), kept, f"{out}/cv_predictions")
     cv_summary = cv.groupBy("k", "model", "metric").agg(
@@ -155,9 +163,7 @@ def classification_experiment(spark: SparkSession, root: str, out_dir: str | Non
         mdl.save_model(spark, m, f"{out}/models/k={k}/{fam}")
         p = mdl.predict(m, prep.test(k), [*KEYS, "cluster"])
         preds.append(p.select("k", F.lit(fam).alias("model"), "comment_id", "subreddit", "cluster", "predicted"))
-    pred_rows = preds[0]
-    for p in preds[1:]:
-        pred_rows = pred_rows.unionByName(p)
+    pred_rows = _all_rows(spark, preds, f"{KEY_TYPES}, model string, cluster int, predicted int")
     stored = pred_rows.select("k", "model", "comment_id", "subreddit", F.col("predicted").alias("cluster"))
     truth = prep.scaled.filter(F.col("split") == "test").select(
         "k", F.lit("truth").alias("model"), "comment_id", "subreddit", "cluster"
@@ -182,3 +188,13 @@ def classification_experiment(spark: SparkSession, root: str, out_dir: str | Non
     )
     write_metrics_document(doc, f"{out}/metrics")
     return result
+
+
+def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The experiment's result table: every model's cross-validated mean ± std beside its test value.
+
+    Runs the experiment and shows the numbers of the metrics document that it wrote.
+    """
+    out = out_dir or stage_dir(spark, "experiment")
+    classification_experiment(spark, root, out)
+    return ev.comparison_table(read_metrics_document(spark, f"{out}/metrics"), PREFIXES)

@@ -43,3 +43,9 @@ def test_display_table(spark):
     row = ev.metrics_table(ev.classification_metrics(df, ["k", "model"])).collect()[0]
     assert row["display_model"] == "Random Forest"
     assert row["accuracy"] == "0.500" and row["macro_precision"] == "0.250"
+
+
+def test_displayed_numbers_round_the_exact_binary_value(spark):
+    values = {0.0625: "0.062", 0.1875: "0.188", 0.3665: "0.366", 0.0005: "0.001", 1.0: "1.000", None: None}
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    assert {r["value"]: r["shown"] for r in df.select("value", ev.display_number("value").alias("shown")).collect()} == values

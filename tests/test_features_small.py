@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from raterlens.functions.text import word_len
 from raterlens.operators import features as feat
 from raterlens.operators import inspection as insp
 from raterlens.operators.clustering import group_vectors
@@ -108,3 +109,9 @@ def test_item_features_plan_is_jvm_only(spark):
     ann = ratings_frame(spark, ROWS)
     plan = feat.item_features(ann)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_separators_and_unicode_spaces_end_words(spark):
+    texts = {"a\u001cb": 2, "a\u001d\u001e\u001fb c": 3, "a\u00a0b\u3000c\u2028": 3, "a\u200bb": 1, " \n": 0, "": 0, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["n"] for r in df.select("text", word_len(F.col("text")).alias("n")).collect()} == texts

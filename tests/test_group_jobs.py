@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from raterlens.operators import clustering
 from raterlens.operators.clustering import STATS
 from raterlens.operators.features import FEATURE_COLUMNS
 from raterlens.plans import clustering as clu
@@ -64,3 +65,38 @@ def test_sampling_everything_gives_the_exact_silhouette(spark, sf0001):
     exact = {r["k"]: r["silhouette"] for r in clu.clustering_scores(spark, sf0001).collect()}
     sampled = {r["k"]: r["silhouette_estimate"] for r in clu.silhouette_sampled(spark, sf0001, fraction=1.0).collect()}
     assert sampled == pytest.approx(exact)
+
+
+def test_new_groups_take_the_nearest_centre(spark):
+    points = {"a": (0.0, 0.0), "b": (0.0, 2.0), "c": (6.0, 1.0), "new": (1.0, 1.0), "tie": (3.0, 1.0), "A": (6.0, 1.0)}
+    vectors = spark.createDataFrame([(n, *p) for n, p in points.items()], "subreddit string, x double, y double")
+    stored = [(2, "a", 1), (2, "b", 1), (2, "c", 0), (3, "unknown", 0), (4, "a", 0), (4, "unknown", 1)]
+    found = clustering.place_groups(vectors, spark.createDataFrame(stored, "k int, subreddit string, cluster int"), ["x", "y"])
+    result = {(r["k"], r["subreddit"]): (r["cluster"], r["distance"]) for r in found.collect()}
+    assert {key: v for key, v in result.items() if key[0] == 2} == {(2, "new"): (1, 1.0), (2, "tie"): (0, 3.0), (2, "A"): (0, 0.0)}
+    assert {key[1] for key in result if key[0] == 4} == {"b", "c", "new", "tie", "A"}
+    assert not any(k == 3 for k, _ in result)
+
+
+def test_segmented_items_follow_the_stored_sweep(spark, sf0001, tmp_path):
+    result = clu.segment_communities(spark, sf0001, str(tmp_path), ks=range(2, 7), restarts=2)
+    items = feat.item_features_table(spark, sf0001)
+    assert result.columns == ["label", "k", *items.columns, "cluster"]
+    sweep = {(r["k"], r["subreddit"]): r["cluster"] for r in spark.read.parquet(str(tmp_path / "assignments")).collect()}
+    rows = result.collect()
+    plain = sorted(map(str, items.collect()))
+    chosen = {r["label"]: r["k"] for r in rows}
+    assert {label: k for label, k in chosen.items() if label != "best"} == {"k3": 3, "k4": 4, "k5": 5}
+    for label, k in chosen.items():
+        own = [r for r in rows if r["label"] == label]
+        assert sorted(map(str, result.where(F.col("label") == label).select(*items.columns).collect())) == plain
+        assert all(r["cluster"] == sweep.get((k, r["subreddit"])) and r["k"] == k for r in own)
+        assert {r["cluster"] for r in own} - {None} == set(range(k))
+        counted = spark.read.parquet(str(tmp_path / "unlabelled_counts")).where(F.col("label") == label).first()
+        assert counted["unlabelled_rows"] == sum(r["cluster"] is None for r in own)
+
+    vectors = clustering.complete_vectors(spark.read.parquet(str(tmp_path / "group_vectors")), clu.VECTOR_COLUMNS)
+    stored = spark.read.parquet(str(tmp_path / "assignments"))
+    scores = clustering.silhouette_by_k(clustering.as_points(vectors, clu.VECTOR_COLUMNS), stored.withColumnRenamed("subreddit", "pid")).collect()
+    assert chosen["best"] == min(scores, key=lambda r: (-r["silhouette"], r["k"]))["k"]
+    assert {r["k"] for r in spark.read.parquet(str(tmp_path / "scores")).collect()} == set(range(2, 7))

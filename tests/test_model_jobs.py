@@ -45,3 +45,28 @@ def test_reloaded_models_predict_the_same(spark, sf0001):
     rows = mdl.model_persistence(spark, sf0001).collect()
     assert rows and all(r["predicted"] == r["reloaded_predicted"] for r in rows)
     assert {r["model"] for r in rows} == {"logistic_regression", "random_forest", "xgboost", "lightgbm"}
+
+
+def test_experiment_and_its_comparison_table(spark, sf0001, tmp_path):
+    table = mdl.model_comparison(spark, sf0001, str(tmp_path)).collect()
+    document = {(r["k"], r["model"], r["split"], r["metric"]): r["value"]
+                for r in cls.read_metrics_document(spark, str(tmp_path / "metrics")).collect()}
+    titles = {"Accuracy": "accuracy", "Macro Precision": "macro_precision", "Macro Recall": "macro_recall", "Macro F1": "macro_f1",
+              "Weighted F1": "weighted_f1"}
+    assert sorted((r["k"], r["metric"]) for r in table) == sorted((k, title) for k in (3, 4) for title in titles)
+    for row in table:
+        for model, prefix in mdl.PREFIXES.items():
+            name = titles[row["metric"]]
+            mean, std = (document[row["k"], model, "cv", f"{name}_{part}"] for part in ("mean", "std"))
+            assert row[f"{prefix}_cv"] == f"{mean:.3f} ± {std:.3f}"
+            assert row[f"{prefix}_test"] == f"{document[row['k'], model, 'test', name]:.3f}"
+
+    stored = spark.read.parquet(str(tmp_path / "predictions")).toPandas()
+    truth = stored[stored["model"] == "truth"].drop(columns="model")
+    for (k, model), predicted in stored[stored["model"] != "truth"].groupby(["k", "model"]):
+        both = predicted.merge(truth, on=["k", "comment_id", "subreddit"])
+        assert len(both) == (truth["k"] == k).sum()
+        assert document[k, model, "test", "accuracy"] == pytest.approx((both["cluster_x"] == both["cluster_y"]).mean())
+    counts = {(r["k"], r["split"]): r["n"] for r in spark.read.parquet(str(tmp_path / "class_counts")).groupBy("k", "split").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()}
+    assert {k: n for (k, split), n in counts.items() if split == "test"} == dict(truth["k"].value_counts())
+    assert all((tmp_path / "models" / f"k={k}" / model).exists() for k in (3, 4) for model in mdl.PREFIXES)

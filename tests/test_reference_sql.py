@@ -67,6 +67,7 @@ JOBS = {
     "cluster_flows": clu.cluster_flows,
     "cluster_pairings": clu.cluster_pairings,
     "cluster_feature_means": clu.cluster_feature_means,
+    "place_new_communities": clu.place_new_communities,
     "drop_constant_columns": cls.drop_constant_columns,
     "model_feature_matrix": cls.model_feature_matrix,
     "stratified_split": cls.stratified_split,
