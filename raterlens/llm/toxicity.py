@@ -1,20 +1,26 @@
 """Toxicity by maximum-scoring segments.
 
-A word stem scores its log-odds between toxic and other labelled texts under a
-Dirichlet prior, less a few standard errors, so that only stems with
-evidence score above zero; every other word costs a small drift.  One linear
-scan per text finds all maximal segments.  In scripts without spaces
-overlapping runs of a few characters take the place of words.  Under clean text the best of them
-follows an extreme-value law whose decay ``decay`` solves E[exp(decay * score)]
-= 1, so ``decay * best - log(words)`` compares texts of any length; a logistic
-curve turns it into a probability.
+A word scores its log-odds between toxic and other labelled texts under a
+Dirichlet prior, less a few standard errors, so that only words with evidence
+score above zero; every other word costs a small drift.  A word's first letters,
+which its inflected forms share, score likewise: the word takes their score as far
+as its own counts allow it, so they decide about rare words and not about common
+ones.  In scripts without spaces overlapping runs of a few characters take the
+place of words.
+
+One linear scan per text finds all maximal segments.  Under clean text the best
+of them follows an extreme-value law whose decay ``decay`` solves
+E[exp(decay * score)] = 1, so ``decay * best - log(words)`` compares texts of any
+length.  The same law says how unlikely several high segments are together.  A
+logistic curve turns a text's evidence into a probability.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -25,9 +31,14 @@ from pyspark.sql import functions as F
 from raterlens.llm.calibration import fit_logistic
 from raterlens.llm.text_arrays import chunks, hash_spans, text_buffers
 
-BUCKET_BITS = 20
+WORD_BITS, STEM_BITS = 22, 20
 STEM_LETTERS = 5
-NO_EVIDENCE = -10.0
+#: Evidence beyond these says no more.  Without the upper one, extreme texts would flatten the logistic curve.
+NO_EVIDENCE, CERTAIN = -10.0, 20.0
+#: The decay if no clean text has a word that scores: its segments never reach any score.
+LARGEST_DECAY = 64.0
+#: Passages that clean text of that length reaches with at most this chance are significant.
+CHANCE = 0.01
 #: Scripts written without spaces: first and last character, and how many characters stand for a word.
 UNSPACED = (
     (0x3005, 0x3007, 2), (0x3040, 0x30FF, 2), (0x31F0, 0x31FF, 2), (0x3400, 0x4DBF, 2), (0x4E00, 0x9FFF, 2), (0xF900, 0xFAFF, 2),
@@ -40,22 +51,40 @@ PASSAGES = "array<struct<start: long, end: long, score: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores by hash bucket (a table of fixed size) and the calibration."""
+    """Scores by hash bucket (tables of fixed size) and the calibration.
 
-    scores: np.ndarray
+    ``words`` holds NaN for words not seen before; ``stems``, of their first letters, then counts.
+    """
+
+    words: np.ndarray
+    stems: np.ndarray
     drift: float
     decay: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
 
-    def evidence(self, best: np.ndarray | float, words: np.ndarray | float) -> np.ndarray:
-        """Log of how unlikely clean text of that length reaches ``best``; lowest without any positive word."""
-        gain = np.expm1(np.minimum(self.decay * np.asarray(best, float), 500))
-        return np.maximum(np.log(np.maximum(gain, 1e-9)) - np.log(np.maximum(words, 1)), NO_EVIDENCE)
+    def surprise(self, score: float, words: int) -> float:
+        """Log of how unlikely clean text of that length has a segment of that score."""
+        return math.log(max(math.expm1(min(self.decay * score, 500.0)), 1e-9)) - math.log(max(words, 1))
+
+    def evidence(self, scores: list[float], words: int) -> float:
+        """Log of how unlikely clean text has these segments; lowest without any.
+
+        The best segment counts, or the best r significant ones together if
+        that is less likely: their surprises sum to at least t with a chance of
+        about exp(-t) t^(r-1) / (r! (r-1)!), halved for each further r tried.
+        """
+        found = sorted((self.surprise(s, words) for s in scores), reverse=True)
+        best = total = found[0] if found else NO_EVIDENCE
+        for r, surprise in enumerate(found[1:], 2):
+            if surprise < -math.log(CHANCE):
+                break
+            total += surprise
+            best = max(best, total - (r - 1) * math.log(2 * total) + math.lgamma(r + 1) + math.lgamma(r))
+        return min(max(best, NO_EVIDENCE), CERTAIN)
 
-    def probability(self, best: np.ndarray | float, words: np.ndarray | float) -> np.ndarray:
-        value = self.slope * self.evidence(best, words) + self.intercept
-        return 1 / (1 + np.exp(-np.clip(value, -500, 500)))
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -500, 500)))
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +113,8 @@ def _character_kinds(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and buckets of the words; inflected forms share the bucket of their first letters."""
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, their buckets, and those of their first letters."""
     letters = np.flatnonzero((data & 0xC0) != 0x80)
     kinds = _character_kinds(data, letters)
     change = np.ones(len(letters) + 1, bool)
@@ -102,7 +131,8 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     stem = np.minimum(end, begin + STEM_LETTERS)
     place = np.append(letters, len(data))
     starts, ends = place[begin], place[end]
-    return starts, ends, (hash_spans(data, starts, place[stem]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    whole = (hash_spans(data, starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return starts, ends, whole, (hash_spans(data, starts, place[stem]) >> np.uint64(64 - STEM_BITS)).astype(np.int64)
 
 
 def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
@@ -128,8 +158,9 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
 
 def _segments(data: np.ndarray, bounds: np.ndarray, model: ToxicityModel) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
     """Word count and segments (byte start, byte end, score) of each text."""
-    starts, ends, buckets = _words(data, bounds)
-    scores = model.scores[buckets].astype(float)
+    starts, ends, whole, stems = _words(data, bounds)
+    scores = model.words[whole].astype(float)
+    scores = np.where(np.isnan(scores), model.stems[stems], scores)
     hit = np.append(scores > 0, False)
     sums = np.concatenate([[0.0], np.cumsum(np.where(scores > 0, scores, -model.drift))])
     first_word = np.searchsorted(starts, bounds)
@@ -150,43 +181,53 @@ def _segments(data: np.ndarray, bounds: np.ndarray, model: ToxicityModel) -> Ite
 
 
 def _count_words(rows: DataFrame) -> DataFrame:
+    """How often clean and toxic texts have each word, by the buckets of the word and its first letters."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = np.asarray(batch.column(1).fill_null(0)) == 1
             data, bounds = text_buffers(batch.column(0))
             for i, j in chunks(bounds):
                 part = bounds[i:j + 1] - bounds[i]
-                starts, _, buckets = _words(data[bounds[i]:bounds[j]], part)
+                starts, _, whole, stems = _words(data[bounds[i]:bounds[j]], part)
                 marked = toxic[i:j][np.searchsorted(part, starts, "right") - 1]
-                both = [np.bincount(buckets[marked == m], minlength=1 << BUCKET_BITS) for m in (False, True)]
-                seen = np.flatnonzero(both[0] + both[1])
-                yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(b[seen]) for b in both]],
-                                                 ["bucket", "clean", "toxic"])
+                seen, places = np.unique(whole << STEM_BITS | stems, return_inverse=True)
+                both = [np.bincount(places[marked == m], minlength=len(seen)) for m in (False, True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seen >> STEM_BITS), pa.array(seen & ((1 << STEM_BITS) - 1)), *[pa.array(b) for b in both]],
+                    ["word", "stem", "clean", "toxic"])
 
-    counts = rows.select("text", "toxic").mapInArrow(count, "bucket long, clean long, toxic long")
-    return counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = rows.select("text", "toxic").mapInArrow(count, "word long, stem long, clean long, toxic long")
+    return counts.groupBy("word", "stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _word_scores(clean: np.ndarray, toxic: np.ndarray, prior_share: float) -> np.ndarray:
-    """Log-odds with a Dirichlet prior of ``prior_share`` times the pooled counts, less four standard errors."""
-    pooled = clean + toxic
-    prior = prior_share * pooled
+def _log_odds(clean: np.ndarray, toxic: np.ndarray, prior_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the log-odds, four standard errors wide, with a Dirichlet prior of ``prior_share`` times the pooled counts."""
+    prior = prior_share * (clean + toxic)
     a, b = toxic + prior, clean + prior
     with np.errstate(divide="ignore", invalid="ignore"):
         odds = np.log(a / np.maximum(a.sum() - a, 1)) - np.log(b / np.maximum(b.sum() - b, 1))
-        sure = odds - 4 * np.sqrt(1 / a + 1 / b)
-    return np.where(pooled > 0, np.maximum(np.nan_to_num(sure), 0), 0).astype(np.float32)
+        error = 4 * np.sqrt(1 / a + 1 / b)
+        return np.nan_to_num(odds - error, nan=-np.inf), np.nan_to_num(odds + error, nan=np.inf)
 
 
 def _decay(share: np.ndarray, scores: np.ndarray, drift: float) -> float:
-    """The positive root of E[exp(decay * score)] = 1 over clean words."""
-    hit = scores > 0
-    rest = max(1 - share[hit].sum(), 0.0)
-    low, high = 0.0, 1.0
+    """The positive root of E[exp(decay * score)] = 1 over clean words.
+
+    Without a scoring word in clean text there is no root; ``LARGEST_DECAY``
+    stands for it, as for any larger one.
+    """
+    hit = (scores > 0) & (share > 0)
+    gains, shares = scores[hit].astype(float), share[hit]
+    rest = max(1 - shares.sum(), 0.0)
+
     def excess(x: float) -> float:
-        return float((share[hit] * np.exp(np.minimum(x * scores[hit], 500))).sum() + rest * np.exp(-x * drift) - 1)
-    while excess(high) < 0 and high < 64:
+        return float((shares * np.exp(np.minimum(x * gains, 500))).sum() + rest * np.exp(-x * drift) - 1)
+
+    low, high = 0.0, 1.0
+    while high < LARGEST_DECAY and excess(high) < 0:
         high *= 2
+    if excess(high) < 0:
+        return LARGEST_DECAY
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if excess(middle) < 0 else (low, middle)
@@ -205,34 +246,41 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    table = _count_words(rows).toArrow()
-    buckets = np.asarray(table["bucket"])
-    counts[0, buckets], counts[1, buckets] = np.asarray(table["clean"]), np.asarray(table["toxic"])
-    scores = _word_scores(counts[0], counts[1], prior_share)
-    share = counts[0] / max(counts[0].sum(), 1)
+    counts = _count_words(rows).toArrow()
+    whole, stems, clean, toxic = (np.asarray(counts[c]) for c in ("word", "stem", "clean", "toxic"))
+
+    def bounds(buckets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        return _log_odds(*[np.bincount(buckets, times, 1 << bits) for times in (clean, toxic)], prior_share)
+
+    stem_scores = np.maximum(bounds(stems, STEM_BITS)[0], 0)
+    low, high = bounds(whole, WORD_BITS)
+    own = np.maximum(np.clip(stem_scores[stems], low[whole], high[whole]), 0)
+    own[np.bincount(whole)[whole] > 1] = np.nan  # words that share a bucket have no score of their own
+    scores = np.where(np.isnan(own), stem_scores[stems], own)
+    word_scores = np.full(1 << WORD_BITS, np.nan, np.float32)
+    word_scores[whole] = own
+    share = clean / max(clean.sum(), 1)
     drift = max(drift, 2 * float(share @ scores))  # clean text has to lose score on average
-    model = ToxicityModel(scores, drift, _decay(share, scores, drift))
-    fitted = find_toxic_passages(rows, model, keep=("toxic",)).select("best", "words", "toxic").toArrow()
-    best, words, toxic = (np.asarray(fitted[c]).astype(float) for c in ("best", "words", "toxic"))
-    slope, intercept = fit_logistic(model.evidence(best, words), toxic) if len(toxic) else (1.0, 0.0)
-    return ToxicityModel(scores, drift, model.decay, slope, intercept)
-
-
-def find_toxic_passages(documents: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = (),
-                        chance: float = 0.01) -> DataFrame:
-    """``doc_id``, ``words``, ``best``, ``score`` and ``passages`` of each document, then the ``keep`` columns.
-
-    ``score`` is the probability that the whole text is toxic; ``passages``
-    are the segments that clean text of that length would reach with at most
-    ``chance``, as code point spans.  A null or empty text has no words and no
-    passages, and its score is that of a text without evidence.  Repeated rows
-    are scored each for itself.
+    model = ToxicityModel(word_scores, stem_scores.astype(np.float32), drift, _decay(share, scores, drift))
+    fitted = find_toxic_passages(rows, model, keep=("toxic",)).select("evidence", "toxic").toArrow()
+    found, labelled = (np.asarray(fitted[c]).astype(float) for c in ("evidence", "toxic"))
+    slope, intercept = fit_logistic(found, labelled) if len(found) else (1.0, 0.0)
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def find_toxic_passages(documents: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``words``, ``evidence``, ``score`` and ``passages`` of each document, then the ``keep`` columns.
+
+    ``score`` is the probability that the whole text is toxic, from the
+    ``evidence`` of its segments; ``passages`` are the significant segments, as
+    code point spans.  A null or empty text has no words and no passages, and
+    its score is that of a text without evidence.  Repeated rows are scored each
+    for itself.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     columns = [documents[c] for c in ("doc_id", "text", *keep)]
     kinds = dict(documents.dtypes)
-    schema = ", ".join([f"doc_id {kinds['doc_id']}, words long, best double, score double, passages {PASSAGES}",
+    schema = ", ".join([f"doc_id {kinds['doc_id']}, words long, evidence double, score double, passages {PASSAGES}",
                         *[f"`{c}` {kinds[c]}" for c in keep]])
     passages_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
@@ -240,20 +288,22 @@ def find_toxic_passages(documents: DataFrame, model: ToxicityModel, keep: tuple[
         fitted = shared.value
         for batch in batches:
             data, bounds = text_buffers(batch.column(1))
-            words, best, passages = [], [], []
+            words, evidence, passages = [], [], []
             for i, j in chunks(bounds):
-                part = data[bounds[i]:bounds[j]]
-                for row, (count, found) in enumerate(_segments(part, bounds[i:j + 1] - bounds[i], fitted), i):
+                part, inner = data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
+                letters = np.flatnonzero((part & 0xC0) != 0x80)
+                for start, (count, found) in zip(inner.tolist(), _segments(part, inner, fitted), strict=False):
                     words.append(count)
-                    best.append(max((s for _, _, s in found), default=0.0))
-                    raw = data[bounds[row]:bounds[row + 1]].tobytes() if found else b""
+                    evidence.append(fitted.evidence([s for _, _, s in found], count))
+                    telling = [f for f in found if fitted.surprise(f[2], count) >= -math.log(CHANCE)]
+                    places = np.searchsorted(letters, [start] + [start + at for f in telling for at in f[:2]]).tolist()
                     passages.append([
-                        {"start": len(raw[:a].decode()), "end": len(raw[:b].decode()), "score": s}
-                        for a, b, s in found if fitted.evidence(s, count) >= -np.log(chance)])
-            score = fitted.probability(np.array(best), np.array(words))
+                        {"start": a - places[0], "end": b - places[0], "score": f[2]}
+                        for f, a, b in zip(telling, places[1::2], places[2::2], strict=True)])
+            evidence = np.array(evidence, float)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.int64()), pa.array(best, pa.float64()), pa.array(score, pa.float64()),
+                [batch.column(0), pa.array(words, pa.int64()), pa.array(evidence), pa.array(fitted.probability(evidence)),
                  pa.array(passages, passages_type), *batch.columns[2:]],
-                ["doc_id", "words", "best", "score", "passages", *keep])
+                ["doc_id", "words", "evidence", "score", "passages", *keep])
 
     return documents.select(*columns).mapInArrow(scan, schema)
