@@ -57,7 +57,8 @@ def _refine(sized: DataFrame, budgets: DataFrame, level: int) -> DataFrame:
     """Narrow each source's threshold by one more group of hash bits.
 
     ``budgets`` has ``source``, ``prefix`` (the bucket reached so far) and
-    ``budget`` (words still to take inside it).
+    ``budget`` (words still to take inside it); ``words`` is what that bucket
+    holds.
     """
     shift = 63 - BUCKET_BITS * level
     inside = sized.join(budgets.select("source", "prefix"), sized["source"].eqNullSafe(budgets["source"]))
@@ -66,10 +67,10 @@ def _refine(sized: DataFrame, budgets: DataFrame, level: int) -> DataFrame:
             .agg(F.sum("size").alias("words")))
     running = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
     reached = sums.withColumn("before", running).alias("s").join(
-        budgets.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source")) & (F.col("before") <= F.col("budget")))
+        budgets.select("source", "budget").alias("b"), F.col("s.source").eqNullSafe(F.col("b.source")) & (F.col("before") <= F.col("budget")))
     return reached.groupBy(F.col("b.source").alias("source")).agg(
-        F.max(F.struct("bucket", (F.col("budget") - F.col("before")).alias("rest"))).alias("last")
-    ).select("source", F.col("last.bucket").alias("prefix"), F.col("last.rest").alias("budget"))
+        F.max(F.struct("bucket", (F.col("budget") - F.col("before")).alias("rest"), "words")).alias("last")
+    ).select("source", F.col("last.bucket").alias("prefix"), F.col("last.rest").alias("budget"), F.col("last.words").alias("words"))
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3,
@@ -81,7 +82,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     budget in words), ``copies`` and the ``keep`` columns.  A budget above a
     source's own words takes every document the whole number of times and
     those below the threshold once more, so ``copies`` never exceeds
-    ``most_repeats``.  A document's place depends only on its id and text:
+    ``most_repeats``.  The document in which the budget runs out is taken if the
+    source then comes nearer its target.  A document's place depends only on its id and text:
     reruns agree, and equal rows are taken together.
 
     A null text is empty; null sources form one source; an empty table gives
@@ -99,8 +101,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     for level in range(1, LEVELS + 1):
         budgets = _refine(sized, _small(budgets), level).checkpoint()
     shift = 63 - BUCKET_BITS * LEVELS
+    # The last bucket, by now one document as a rule, is taken if the source then ends nearer its target.
+    reached = F.col("b.prefix") + F.when(2 * F.col("b.budget") > F.col("b.words"), 1).otherwise(0)
     limits = targets.alias("t").join(budgets.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")), "left")
-    limits = _small(limits.select("t.*", F.coalesce("b.prefix", F.lit(0)).alias("threshold")).checkpoint())
+    limits = _small(limits.select("t.*", F.coalesce(reached, F.lit(0)).alias("threshold")).checkpoint())
     rows = documents.select("doc_id", "source", size, place, *keep) if keep else sized
     joined = rows.alias("d").join(limits.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     once_more = (F.shiftright("place", shift) < F.col("threshold")) & (F.col("whole") < most_repeats)
