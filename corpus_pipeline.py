@@ -18,34 +18,48 @@ from raterlens.llm.toxicity import find_toxic_passages, fit_toxicity
 from raterlens.sources.stage_io import store
 
 
+def packed(documents: DataFrame, *columns: str) -> DataFrame:
+    """The columns that a stage works on and the whole row as ``row``, whatever its other columns are called."""
+    return documents.select(*columns, F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents that are more likely toxic than not.
+
+    Null and empty texts stay; repeated rows get the same decision.
+    """
     model = fit_toxicity(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = find_toxic_passages(documents, model, keep=tuple(c for c in documents.columns if c != "doc_id"))
-    return scored.where(F.col("score") < 0.5).select(*documents.columns)
+    scored = find_toxic_passages(packed(documents, "doc_id", "text"), model, keep=("row",))
+    return scored.where(F.col("score") < 0.5).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without words belong to no group and stay, as do rows without an
+    id.  Rows that repeat an id stay or go together.
+    """
     groups = near_duplicate_groups(documents)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts by their kind."""
-    scanned = scan_secrets(documents, keep=tuple(c for c in documents.columns if c not in ("doc_id", "text")))
-    return scanned.withColumnRenamed("masked", "text").select(*documents.columns)
+    """Replace secrets in the texts by their kind; every row stays, and a null text stays null."""
+    scanned = scan_secrets(packed(documents, "doc_id", "text"), keep=("row",))
+    return scanned.select(*[F.col("masked").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's budget says."""
-    others = tuple(c for c in documents.columns if c not in ("doc_id", "source"))
-    mixed = mix_sources(documents, keep=others)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*documents.columns)
+    """Take each document as often as its source's budget says; one taken twice gives two rows.
+
+    Null sources form one source.  Repeated rows are taken together.
+    """
+    mixed = mix_sources(packed(documents, "doc_id", "text", "source"), keep=("row",))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with its source and language."""
+    """Token ids of each document, with its source and language; a null or empty text has none."""
     return encode_documents(documents, load_pieces(), keep=("source", "lang")).drop("round_trip")
 
 
