@@ -12,9 +12,10 @@ their first ``size - overlap + m``: a longer prefix has to match more often.
     bounded size.
 3.  Within two blocks, each text's prefix is longer the more candidates it
     has, and only pairs with enough prefix matches are compared in full.
+    Documents that are connected already are not compared again.
 
-Equal sets are joined once and counted as often as they occur.  Pairs stay
-inside their task; out come link counts and a spanning set of links.
+Equal sets are joined once.  Pairs stay inside their task; out comes a spanning
+set of links.
 """
 
 from __future__ import annotations
@@ -120,69 +121,120 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
                          F.least(longest, 1 + F.floor(F.log2(cost + 1)) * F.ceil(F.col("size") / 64)).alias("matches"))
 
 
-def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Compares the documents of two blocks, or those within one."""
-    def compare(rows: pa.Table) -> pa.Table:
-        ids, size, unshared, matches, copies, block = (
-            np.asarray(rows[c]) for c in ("doc_id", "size", "unshared", "matches", "copies", "block"))
+class _Block:
+    """The documents of two blocks, or of one, with an index of their prefixes."""
+
+    def __init__(self, rows: pa.Table, percent: int):
+        self.percent = percent
+        self.ids, self.size, self.matches, self.copies, self.block, unshared = (
+            np.asarray(rows[c]) for c in ("doc_id", "size", "matches", "copies", "block", "unshared"))
+        self.within = rows["first"][0].as_py() == rows["second"][0].as_py()
         lists = rows["shingles"].combine_chunks()
         offsets = np.asarray(lists.offsets).astype(np.int64)
-        _, tokens = np.unique(np.asarray(lists.flatten()), return_inverse=True)
-        offsets = offsets - offsets[0]
-        least = _overlap(size, percent)
-        ends = np.clip(offsets[:-1] + size - least + matches - unshared, offsets[:-1] + 1, offsets[1:])
-        in_prefix = np.arange(len(tokens)) < np.repeat(ends, np.diff(offsets))
-        first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
-        marked = np.zeros(int(tokens.max(initial=0)) + 1, bool)
-        links, group, edges = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
-        for row in np.flatnonzero(block == first):
-            own = tokens[offsets[row]:offsets[row + 1]]
-            marked[own[:ends[row] - offsets[row]]] = True
-            found = np.add.reduceat(marked[tokens] & in_prefix, offsets[:-1], dtype=np.int64)
-            marked[own] = True
-            near = (found >= np.minimum(matches, matches[row])) & (np.minimum(size, size[row]) * 100 >= percent * np.maximum(size, size[row]))
-            near &= (block == second) & (ids != ids[row])
-            if first == second:
-                near &= np.arange(len(ids)) > row
-            for other in np.flatnonzero(near):
-                both = int(marked[tokens[offsets[other]:offsets[other + 1]]].sum())
-                if 100 * both >= percent * (size[row] + size[other] - both):
-                    links[row] += copies[other]
-                    links[other] += copies[row]
-                    if group[row] != group[other]:
-                        group[group == group[other]] = group[row]
-                        edges.append((ids[row], ids[other]))
-            marked[own] = False
-        linked = np.flatnonzero(links)
-        a = np.array([e[0] for e in edges] + ids[linked].tolist(), np.int64)
-        b = np.array([e[1] for e in edges] + ids[linked].tolist(), np.int64)
-        return pa.table({"a": a, "b": b, "links": np.append(np.zeros(len(edges), np.int64), links[linked])})
-
-    return compare
-
-
-def _links(candidates: DataFrame, percent: int) -> DataFrame:
-    """Spanning links between the sets, and as ``a`` = ``b`` the number of links of each."""
+        self.offsets = offsets - offsets[0]
+        _, self.tokens = np.unique(np.asarray(lists.flatten()), return_inverse=True)
+        least = _overlap(self.size, percent)
+        first, last = self.offsets[:-1], self.offsets[1:]
+        self.ends = np.clip(first + self.size - least + self.matches - unshared, first + 1, last)
+        self.marked = np.zeros(int(self.tokens.max(initial=0)) + 1, bool)
+        self.waiting = np.ones(len(self.ids), bool)
+        self.build()
+
+    def build(self) -> None:
+        """Index the prefixes of the waiting documents by shingle."""
+        rows = np.flatnonzero(self.waiting)
+        places, count = _spans(self.offsets[rows], self.ends[rows])
+        found = self.tokens[places]
+        self.posted = np.repeat(rows, count)[np.argsort(found, kind="stable")]
+        self.starts = np.append(0, np.cumsum(np.bincount(found, minlength=len(self.marked))))
+        self.wasted = 0
+
+    def linked(self, row: int, everything: bool = False) -> np.ndarray:
+        """Waiting documents similar to this one; with ``everything`` others as well."""
+        prefix = self.tokens[self.offsets[row]:self.ends[row]]
+        places, _ = _spans(self.starts[prefix], self.starts[prefix + 1])
+        found = self.posted[places]
+        if not everything:
+            found = found[self.waiting[found]]
+            self.wasted += len(places) - len(found)
+        near, count = np.unique(found, return_counts=True)
+        size, own = self.size[near], self.size[row]
+        near = near[(count >= np.minimum(self.matches[near], self.matches[row])) & (near != row)
+                    & (np.minimum(size, own) * 100 >= self.percent * np.maximum(size, own))
+                    & (self.within | (self.block[near] != self.block[row]))]
+        if len(near):
+            mine = self.tokens[self.offsets[row]:self.offsets[row + 1]]
+            self.marked[mine] = True
+            places, count = _spans(self.offsets[near], self.offsets[near + 1])
+            both = np.add.reduceat(self.marked[self.tokens[places]], np.cumsum(count) - count, dtype=np.int64)
+            self.marked[mine] = False
+            near = near[100 * both >= self.percent * (self.size[near] + own - both)]
+        return near
+
+
+def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each ``first`` up to its ``last``, and how many each has."""
+    count = last - first
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()), count
+
+
+def _spanning_links(percent: int, rows: pa.Table) -> pa.Table:
+    """Links that connect all similar documents of two blocks, or within one.
+
+    A breadth-first search compares each document with those not reached yet.
+    So a group of near copies is done after one look at each, not at each pair.
+    """
+    docs, edges = _Block(rows, percent), []
+    for seed in range(len(docs.ids)):
+        reached = [seed] if docs.waiting[seed] else []
+        docs.waiting[seed] = False
+        while reached:
+            row = reached.pop()
+            near = docs.linked(row)
+            docs.waiting[near] = False
+            reached += near.tolist()
+            edges.append((np.full(len(near), docs.ids[row]), docs.ids[near]))
+            if docs.wasted > len(docs.posted):
+                docs.build()
+    a, b = (np.concatenate(side) for side in zip(*edges, strict=True))
+    return pa.table({"a": a, "b": b, "links": np.zeros(len(a), np.int64)})
+
+
+def _counted_links(percent: int, rows: pa.Table) -> pa.Table:
+    """As ``_spanning_links``, and as ``a`` = ``b`` each document's number of links; looks at every similar pair."""
+    docs = _Block(rows, percent)
+    spanning = _spanning_links(percent, rows)
+    links = np.array([docs.copies[docs.linked(row, everything=True)].sum() for row in range(len(docs.ids))], np.int64)
+    return pa.concat_tables([spanning, pa.table({"a": docs.ids, "b": docs.ids, "links": links})])
+
+
+def _links(candidates: DataFrame, percent: int, count: bool) -> DataFrame:
+    """Spanning links between the sets, and with ``count`` the number of links of each as ``a`` = ``b``."""
     keys = candidates.select("doc_id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last")
     groups = connected_components(keys.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     grouped = candidates.drop("keys").join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id")
     blocks = grouped.groupBy("group").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = grouped.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return (_counted_links if count else _spanning_links)(percent, rows)
+
     pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.withColumn("first", F.least("block", "with")).withColumn("second", F.greatest("block", "with")).drop("with", "blocks")
-    return pairs.groupBy("group", "first", "second").applyInArrow(_compare(percent), "a long, b long, links long")
+    return pairs.groupBy("group", "first", "second").applyInArrow(compare, "a long, b long, links long")
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of each document.
+def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
     Two documents are linked when their sets of ``words``-word shingles
     (ASCII letters in lower case) have a Jaccard similarity of at least
     ``percent`` hundredths.  ``component_id`` is the smallest id reachable
-    over links, and ``n_links`` counts the documents linked directly.  A text
-    with fewer words is one shingle; null and empty texts have none and no
-    links.  Rows without an id are left out.  Ids should be unique: rows that
+    over links.  With ``count_links`` there is also ``n_links``, the number of
+    documents linked directly; that takes a look at every similar pair, of which
+    n near copies have n².  A text with fewer words is one shingle; null and
+    empty texts have none and no links.  Rows without an id are left out.  Ids should be unique: rows that
     repeat one stay, and count as copies where their texts are equal.
     """
     checkpoint_root(documents.sparkSession)
@@ -194,12 +246,16 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     sets = _shingled(_only(rows, chosen.select("doc_id"), ["doc_id"]), words, lambda size: size)
     candidates = _candidates(_only(sets, chosen, ["doc_id", "low", "high"]), percent)
     candidates = candidates.join(firsts.select("doc_id", "copies"), "doc_id").checkpoint()
-    links = _links(candidates, percent).checkpoint()
+    links = _links(candidates, percent, count_links).checkpoint()
     components = connected_components(links.select("a", "b"))
+    named = firsts.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component", "doc_id"))
+    if not count_links:
+        return prints.join(named.select("low", "high", "size", "component_id"), ["low", "high", "size"]).select(
+            "doc_id", F.col("size").alias("n_shingles"), "component_id")
     degrees = links.where("a = b").groupBy("a").agg(F.sum("links").alias("links"))
-    named = (firsts.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .join(degrees.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-             .select("low", "high", "size", F.coalesce("component", "doc_id").alias("component_id"),
-                     (F.coalesce("links", F.lit(0)) + F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)).alias("n_links")))
+    twins = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    named = named.join(degrees.withColumnRenamed("a", "doc_id"), "doc_id", "left").select(
+        "low", "high", "size", "component_id", (F.coalesce("links", F.lit(0)) + twins).alias("n_links"))
     return prints.join(named, ["low", "high", "size"]).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
