@@ -32,17 +32,22 @@ def _bit(labels: Column | str, place: int) -> Column:
     return F.shiftright(labels, place).bitwiseAND(F.lit(1))
 
 
+def packed_labels(taxonomy: Taxonomy) -> Column:
+    """The labels chosen on a row as the bits of one long; a null indicator is not chosen."""
+    packed = F.lit(0).cast("long")
+    for place, name in enumerate(bit_names(taxonomy)):
+        packed = packed + chosen(name).cast("long") * F.lit(1 << place)
+    return packed
+
+
 def rater_choices(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """One row per item and rater: their ``labels``, ``n_rows`` and ``n_flagged``.
 
-    A rater chose a label if any of their rows for the item has it; a null
-    indicator is not chosen, and repeated rows only raise the row counts.
+    A rater chose a label if any of their rows for the item has it; repeated
+    rows only raise the row counts.
     """
-    packed = F.lit(0).cast("long")
-    for place, name in enumerate(bit_names(taxonomy)):
-        packed = packed + chosen(name).cast("long") * F.lit(1 << place)
     return ann.groupBy(ITEM, RATER).agg(
-        F.bit_or(packed).alias("labels"), F.count("*").alias("n_rows"), F.count_if(FLAG).alias("n_flagged"))
+        F.bit_or(packed_labels(taxonomy)).alias("labels"), F.count("*").alias("n_rows"), F.count_if(FLAG).alias("n_flagged"))
 
 
 def emotion_agreement(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

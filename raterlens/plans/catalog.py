@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raterlens.plans import classification, clustering, features, inspection, models, profiling, raters
+from raterlens.plans import annotations, classification, clustering, features, inspection, models, profiling, raters
 from raterlens.streaming import item_features_stream
 
-_MODULES = (features, inspection, profiling, clustering, classification, models, raters)
+_MODULES = (features, inspection, profiling, clustering, classification, models, raters, annotations)
 _EXCLUDED = {"load", "labelled_with_cluster", "feature_matrix_table", "attach_clusters_table", "group_vectors_table",
              "item_features_table", "text_lookup_table", "rescore_table", "read_predictions", "read_metrics_document",
              "write_metrics_document"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from raterlens.operators import evaluation as ev
 from raterlens.operators import sampling as smp
+from raterlens.operators import significance as sig
 from raterlens.operators.features import item_features as item_features_op
 from raterlens.operators.reports import attach_clusters as attach_op
 from raterlens.session import stage_dir
@@ -96,6 +97,12 @@ def compare_to_chance(spark: SparkSession, root: str) -> DataFrame:
     return ev.compare_to_chance(holdout_metrics(spark, root), truth)
 
 
+def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored models truly differ, and whether any beats guessing the largest cluster."""
+    truth, preds = _holdout(spark, root)
+    return sig.compare_classifiers(truth, preds)
+
+
 def prediction_correctness(spark: SparkSession, root: str) -> DataFrame:
     """Each stored prediction flagged right or wrong."""
     truth, preds = _holdout(spark, root)

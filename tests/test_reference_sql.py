@@ -3,6 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
+from raterlens.plans import annotations as anno
 from raterlens.plans import classification as cls
 from raterlens.plans import clustering as clu
 from raterlens.plans import features as feat
@@ -78,6 +79,8 @@ JOBS = {
     "confusion_matrix": cls.confusion_matrix,
     "metrics_table": cls.metrics_table,
     "compare_to_chance": cls.compare_to_chance,
+    "compare_classifiers": cls.compare_classifiers,
+    "community_emotions": anno.community_emotions,
     "prediction_correctness": cls.prediction_correctness,
     "write_predictions": cls.write_predictions,
     "metrics_document_round_trip": cls.metrics_document_round_trip,
