@@ -278,7 +278,7 @@ def find_toxic_passages(documents: DataFrame, model: ToxicityModel, keep: tuple[
     for itself.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    columns = [documents[c] for c in ("doc_id", "text", *keep)]
+    others = [c for c in keep if c != "text"]  # tasks get the text once, even if it is kept
     kinds = dict(documents.dtypes)
     schema = ", ".join([f"doc_id {kinds['doc_id']}, words long, evidence double, score double, passages {PASSAGES}",
                         *[f"`{c}` {kinds[c]}" for c in keep]])
@@ -303,7 +303,7 @@ def find_toxic_passages(documents: DataFrame, model: ToxicityModel, keep: tuple[
             evidence = np.array(evidence, float)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.int64()), pa.array(evidence), pa.array(fitted.probability(evidence)),
-                 pa.array(passages, passages_type), *batch.columns[2:]],
+                 pa.array(passages, passages_type), *[batch.column(c) for c in keep]],
                 ["doc_id", "words", "evidence", "score", "passages", *keep])
 
-    return documents.select(*columns).mapInArrow(scan, schema)
+    return documents.select("doc_id", "text", *others).mapInArrow(scan, schema)
