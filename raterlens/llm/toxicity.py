@@ -249,19 +249,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     counts = _count_words(rows).toArrow()
     whole, stems, clean, toxic = (np.asarray(counts[c]) for c in ("word", "stem", "clean", "toxic"))
 
-    def bounds(buckets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        return _log_odds(*[np.bincount(buckets, times, 1 << bits) for times in (clean, toxic)], prior_share)
-
-    stem_scores = np.maximum(bounds(stems, STEM_BITS)[0], 0)
-    low, high = bounds(whole, WORD_BITS)
-    own = np.maximum(np.clip(stem_scores[stems], low[whole], high[whole]), 0)
-    own[np.bincount(whole)[whole] > 1] = np.nan  # words that share a bucket have no score of their own
-    scores = np.where(np.isnan(own), stem_scores[stems], own)
-    word_scores = np.full(1 << WORD_BITS, np.nan, np.float32)
-    word_scores[whole] = own
+    def bounds(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds of each row's bucket, and how many rows share it."""
+        _, places, rows_in = np.unique(buckets, return_inverse=True, return_counts=True)
+        low, high = _log_odds(*[np.bincount(places, times) for times in (clean, toxic)], prior_share)
+        return low[places], high[places], rows_in[places]
+
+    of_stems = np.maximum(bounds(stems)[0], 0)
+    low, high, sharing = bounds(whole)
+    scores = np.where(sharing > 1, of_stems, np.maximum(np.clip(of_stems, low, high), 0))
+    stem_scores, word_scores = np.zeros(1 << STEM_BITS, np.float32), np.full(1 << WORD_BITS, np.nan, np.float32)
+    stem_scores[stems] = of_stems
+    word_scores[whole] = np.where(sharing > 1, np.nan, scores)  # words that share a bucket have no score of their own
     share = clean / max(clean.sum(), 1)
     drift = max(drift, 2 * float(share @ scores))  # clean text has to lose score on average
-    model = ToxicityModel(word_scores, stem_scores.astype(np.float32), drift, _decay(share, scores, drift))
+    model = ToxicityModel(word_scores, stem_scores, drift, _decay(share, scores, drift))
     fitted = find_toxic_passages(rows, model, keep=("toxic",)).select("evidence", "toxic").toArrow()
     found, labelled = (np.asarray(fitted[c]).astype(float) for c in ("evidence", "toxic"))
     slope, intercept = fit_logistic(found, labelled) if len(found) else (1.0, 0.0)
