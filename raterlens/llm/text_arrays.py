@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+#: Text that is worked on at a time; a task's arrays take some hundred times as much memory.
+CHUNK_BYTES = 1 << 18
 SPACES = np.frombuffer(b"\x20\x09\x0a\x0b\x0c\x0d", np.uint8)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -35,7 +36,7 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: int = 1, limit: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], text: int = 1, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text."""
     for batch in batches:
         for i, j in chunks(text_buffers(batch.column(text))[1], limit):
@@ -96,7 +97,7 @@ def space_table() -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each byte span, from one running sum over the whole chunk."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     powers, inverses = _powers(size)
     running = np.zeros(len(data) + 1, np.uint64)
     np.multiply(_letter_codes(fold_case)[data], powers[:len(data)], out=running[1:])

@@ -258,7 +258,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     of_stems = np.maximum(bounds(stems)[0], 0)
     low, high, sharing = bounds(whole)
     scores = np.where(sharing > 1, of_stems, np.maximum(np.clip(of_stems, low, high), 0))
-    stem_scores, word_scores = np.zeros(1 << STEM_BITS, np.float32), np.full(1 << WORD_BITS, np.nan, np.float32)
+    stem_scores, word_scores = np.zeros(1 << STEM_BITS, np.float16), np.full(1 << WORD_BITS, np.nan, np.float16)
     stem_scores[stems] = of_stems
     word_scores[whole] = np.where(sharing > 1, np.nan, scores)  # words that share a bucket have no score of their own
     share = clean / max(clean.sum(), 1)
