@@ -307,6 +307,29 @@ def place_groups(vectors: DataFrame, assignments: DataFrame, cols: Sequence[str]
     return best.select("k", group, "best.cluster", "best.distance")
 
 
+def clustering_agreement(first: DataFrame, second: DataFrame, group: str = GROUP) -> DataFrame:
+    """Adjusted Rand index of two clusterings for each k of the first: (k, n_groups, agreement).
+
+    Both are (k, group, cluster).  Only groups in both count.  1 means the same
+    clusters, whatever their numbers; about 0 is what chance gives.  Null
+    if chance alone explains everything, as with a single cluster on each side.
+    """
+    def pairs(n: str) -> Column:
+        return F.sum(F.col(n) * (F.col(n) - 1) / 2)
+
+    other = second.select("k", group, F.col("cluster").alias("other"))
+    cells = first.select("k", group, "cluster").join(other, ["k", group], "left").groupBy("k", "cluster", "other").agg(F.count("other").alias("n"))
+    same = cells.groupBy("k").agg(pairs("n").alias("both"), F.sum("n").alias("n_groups"))
+    one = cells.groupBy("k", "cluster").agg(F.sum("n").alias("n")).groupBy("k").agg(pairs("n").alias("p"))
+    two = cells.groupBy("k", "other").agg(F.sum("n").alias("n")).groupBy("k").agg(pairs("n").alias("q"))
+    every = F.col("n_groups") * (F.col("n_groups") - 1) / 2
+    p, q = F.col("p"), F.col("q")
+    chance = F.try_divide(p * q, every)
+    defined = (p + q > 0) & (p + q < 2 * every)
+    return same.join(one, "k").join(two, "k").select(
+        "k", "n_groups", F.when(defined, F.try_divide(F.col("both") - chance, (p + q) / 2 - chance)).alias("agreement"))
+
+
 # --- k-means -----------------------------------------------------------------
 
 

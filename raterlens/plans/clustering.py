@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raterlens.operators import clustering as clu
 from raterlens.operators import reports as rep
-from raterlens.operators.features import GROUP
+from raterlens.operators.features import GROUP, ITEM
 from raterlens.operators.features import item_features as item_features_op
 from raterlens.session import stage_dir
 from raterlens.sources.stage_io import store, write_table
@@ -197,6 +197,28 @@ def segment_communities(
     return stored
 
 
+def cluster_stability(
+    spark: SparkSession, root: str, out_dir: str | None = None, ks: Sequence[int] = range(2, 16), restarts: int = 10, seed: int = 42,
+) -> DataFrame:
+    """For each k, how alike communities are clustered when other items of theirs are used.
+
+    Every item goes to one of two halves by its hash, and each half is
+    clustered on its own.  A k whose clusters come back in both halves is a
+    better choice than one whose clusters depend on the items drawn.  The
+    assignments are written below ``out_dir``, as ``half=0`` and ``half=1``.
+    """
+    out = out_dir or stage_dir(spark, "cluster_stability")
+    half = F.pmod(F.xxhash64(F.lit(seed), ITEM), F.lit(2)).alias("half")
+    items = store(_features(TableSet(spark, root)).select("*", half), spark, "item_halves", f"{out}/items", ["half"])
+    halves = []
+    for i in range(2):
+        scaled = clu.standardize_vectors(clu.group_vectors(items.where(F.col("half") == i)), VECTOR_COLUMNS)
+        scaled = store(scaled, spark, "scaled_vectors", f"{out}/vectors/half={i}")
+        assigned = clu.kmeans(scaled, VECTOR_COLUMNS, list(ks), restarts=restarts, seed=seed)
+        halves.append(store(assigned, spark, "kmeans_assignments", f"{out}/assignments/half={i}"))
+    return clu.clustering_agreement(*halves)
+
+
 def place_new_communities(spark: SparkSession, root: str) -> DataFrame:
     """The nearest stored cluster of each community that a stored clustering does not know."""
     scaled = store(standardized_group_vectors(spark, root), spark, "scaled_vectors")

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from raterlens.operators import evaluation as ev
 from raterlens.operators import models as mdl
 from raterlens.operators import sampling as smp
-from raterlens.plans.classification import MODEL_KS, labelled_with_cluster, read_metrics_document, write_metrics_document
+from raterlens.operators import unseen as uns
+from raterlens.operators.features import GROUP
+from raterlens.plans.classification import (
+    MODEL_KS,
+    feature_matrix_table,
+    labelled_with_cluster,
+    read_metrics_document,
+    write_metrics_document,
+)
+from raterlens.plans.clustering import segment_communities
 from raterlens.session import stage_dir
 from raterlens.sources.stage_io import store, write_table
 
@@ -30,8 +39,7 @@ class Prepared:
     them neither recompute the feature pipeline nor hold cached blocks.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        labelled = labelled_with_cluster(spark, root, MODEL_KS)
+    def __init__(self, spark: SparkSession, labelled: DataFrame):
         constant = smp.constant_columns(labelled)
         self.kept = smp.kept_features(constant, MODEL_KS)
         matrix = store(smp.feature_matrix(labelled, self.kept), spark, "model_matrix")
@@ -62,13 +70,18 @@ class Prepared:
         return train.join(self.folds, KEYS, "inner")
 
 
+def _prepare(spark: SparkSession, root: str) -> Prepared:
+    """Inputs from the items labelled with the stored clusters."""
+    return Prepared(spark, labelled_with_cluster(spark, root, MODEL_KS))
+
+
 def _fit_family_per_k(prep: Prepared, family: str) -> dict[int, mdl.FittedModel]:
     fitted = mdl.fit_models([family], {k: prep.train(k) for k in prep.ks}, prep.kept)
     return {k: fitted[k, family] for k in prep.ks}
 
 
 def _family_predictions(spark: SparkSession, root: str, family: str) -> DataFrame:
-    prep = Prepared(spark, root)
+    prep = _prepare(spark, root)
     fitted = _fit_family_per_k(prep, family)
     return _all_rows(spark, [mdl.predict(fitted[k], prep.test(k), KEYS) for k in prep.ks], f"{KEY_TYPES}, predicted int")
 
@@ -100,7 +113,7 @@ def boosted_trees_leafwise(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold CV of the four families on the train split: (k, model, fold, metric, value)."""
-    prep = Prepared(spark, root)
+    prep = _prepare(spark, root)
     kept = {k: prep.kept[k] for k in prep.ks}
     return mdl.cross_validate(prep.fold_rows(), kept, stage_dir(spark, "cv_predictions"))
 
@@ -111,13 +124,13 @@ def _fit_everything(prep: Prepared) -> dict[tuple[int, str], mdl.FittedModel]:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Top-10 features by native importance for each family fitted on the train split."""
-    prep = Prepared(spark, root)
+    prep = _prepare(spark, root)
     return mdl.top_importances(_fit_everything(prep), spark).select("k", "model", "feature", "importance", "rank")
 
 
 def model_persistence(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Save scaler and models per k, load them back and predict the raw test rows again."""
-    prep = Prepared(spark, root)
+    prep = _prepare(spark, root)
     fitted = _fit_everything(prep)
     out = out_dir or stage_dir(spark, "models")
     mdl.save_scaler(spark, prep.scaler, f"{out}/scaler")
@@ -146,8 +159,10 @@ def classification_experiment(spark: SparkSession, root: str, out_dir: str | Non
     the nested metric document per k, and the scaler and models; returns
     (k, model, split, metric, value, std) with CV means and test values.
     """
-    prep = Prepared(spark, root)
-    out = out_dir or stage_dir(spark, "experiment")
+    return _experiment(spark, _prepare(spark, root), out_dir or stage_dir(spark, "experiment"))
+
+
+def _experiment(spark: SparkSession, prep: Prepared, out: str) -> DataFrame:
     counts = store(smp.class_distribution(prep.split), spark, "class_counts", f"{out}/class_counts")
     for row in counts.orderBy("k", "split", "cluster").collect():
         logger.info("k = %d, %s: %d rows of cluster %d", row["k"], row["split"], row["n"], row["cluster"])
@@ -198,3 +213,26 @@ def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None)
     out = out_dir or stage_dir(spark, "experiment")
     classification_experiment(spark, root, out)
     return ev.comparison_table(read_metrics_document(spark, f"{out}/metrics"), PREFIXES)
+
+
+def community_prediction_study(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole study from raw annotations alone, without stored clusters.
+
+    Communities are clustered afresh, their items take their cluster for k = 3
+    and 4, and the experiment runs on those items.  Items whose community has
+    no cluster take no part.  Everything is written below ``out_dir``: what
+    ``segment_communities`` writes under ``communities``, and what
+    ``classification_experiment`` writes under ``experiment``.
+    """
+    out = out_dir or stage_dir(spark, "study")
+    segmented = segment_communities(spark, root, f"{out}/communities")
+    labelled = segmented.where(F.col("label").isin([f"k{k}" for k in MODEL_KS]) & F.col("cluster").isNotNull()).drop("label")
+    return _experiment(spark, Prepared(spark, labelled), f"{out}/experiment")
+
+
+def predict_unseen_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Each community's cluster, predicted from its items by a model that has seen none of them."""
+    matrix = store(feature_matrix_table(spark, root), spark, "model_matrix")
+    folds = store(uns.community_folds(matrix), spark, "community_folds")
+    rows = store(matrix.join(folds, ["k", GROUP]).select("k", GROUP, "fold", "features", "cluster"), spark, "community_rows")
+    return uns.predict_unseen(rows)

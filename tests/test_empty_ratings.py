@@ -6,7 +6,8 @@ from raterlens.plans import catalog
 from raterlens.sources.tables import RATINGS_SCHEMA
 
 EMPTY = ("item_features", "group_vectors", "rater_profiles", "logistic_regression", "random_forest", "boosted_trees_leafwise",
-         "cross_validate", "model_persistence", "classification_experiment", "model_comparison", "place_new_communities")
+         "cross_validate", "model_persistence", "classification_experiment", "model_comparison", "place_new_communities",
+         "predict_unseen_communities")
 
 
 @pytest.fixture(scope="module")

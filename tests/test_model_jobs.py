@@ -70,3 +70,16 @@ def test_experiment_and_its_comparison_table(spark, sf0001, tmp_path):
     counts = {(r["k"], r["split"]): r["n"] for r in spark.read.parquet(str(tmp_path / "class_counts")).groupBy("k", "split").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()}
     assert {k: n for (k, split), n in counts.items() if split == "test"} == dict(truth["k"].value_counts())
     assert all((tmp_path / "models" / f"k={k}" / model).exists() for k in (3, 4) for model in mdl.PREFIXES)
+
+
+def test_study_from_raw_annotations(spark, sf0001, tmp_path):
+    rows = mdl.community_prediction_study(spark, sf0001, str(tmp_path)).collect()
+    values = {(r["k"], r["model"], r["split"], r["metric"]): r for r in rows}
+    assert len(rows) == len(values) == 2 * 4 * 2 * 7
+    for (k, model, split, metric), r in values.items():
+        assert 0.0 <= r["value"] <= 1.0 and (r["std"] is None) == (split == "test")
+        if metric == "accuracy":
+            assert r["value"] == pytest.approx(values[k, model, split, "weighted_recall"]["value"])
+    clusters = {(r["k"], r["subreddit"]): r["cluster"] for r in spark.read.parquet(f"{tmp_path}/communities/assignments").collect()}
+    truth = spark.read.parquet(f"{tmp_path}/experiment/predictions").where("model = 'truth'").collect()
+    assert truth and all(clusters[r["k"], r["subreddit"]] == r["cluster"] for r in truth)
