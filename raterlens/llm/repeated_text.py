@@ -37,6 +37,8 @@ TOGETHER = 4096
 #: Common anchors are marked in a table of this many bits, sent to every executor,
 #: as long as it stays mostly empty; more of them are joined by shuffle.
 SKETCH_BITS = 27
+#: Common anchors that are spread over parts by their own number of occurrences.  The others
+#: are spread over as many parts as the last of these.
 MOST_COMMON = 100_000
 SUFFIX = "doc_id long, start long, before binary, suffix binary, parts int"
 #: A run of marked strings, or a suffix whose ``fresh`` strings (one byte each, 1 if so) are still to be compared.
@@ -286,22 +288,34 @@ def _sketch(common: DataFrame) -> np.ndarray | None:
     return table
 
 
+def _marked(sketch: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+    """Whether the table has each hash; without a table all count."""
+    if sketch is None:
+        return np.ones(len(keys), bool)
+    bit = keys >> np.uint64(64 - SKETCH_BITS)
+    return (sketch[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+
+
 def _suffixes(rows: DataFrame, keys: DataFrame, length: int) -> DataFrame:
     """The suffixes of all anchors that occur more than once.
 
-    The most common ones are spread over several parts.
+    Those that occur more than ``TOGETHER`` times are spread over several parts.
+    Spreading a rarer one as well, as a bit of the table may tell, costs work but changes nothing.
     """
     common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     sketch = _sketch(common)
     often = common.where(F.col("n") > TOGETHER).orderBy(F.desc("n"), "key").limit(MOST_COMMON).orderBy("key").toArrow()
     often_keys, often_parts = np.asarray(often["key"]), -(-np.asarray(often["n"]) // TOGETHER)
-    shared = rows.sparkSession.sparkContext.broadcast((sketch, often_keys, often_parts))
+    fewest = int(min(often["n"].to_pylist(), default=0))
+    more = common.where((F.col("n") > TOGETHER) & (F.col("n") <= fewest)) if len(often) == MOST_COMMON else None
+    more_parts = 1 if more is None else -(-fewest // TOGETHER)
+    shared = rows.sparkSession.sparkContext.broadcast((sketch, often_keys, often_parts, None if more is None else _sketch(more)))
     if sketch is None:
         wanted = keys.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("wanted"))
         rows = rows.join(wanted, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, often_keys, often_parts = shared.value
+        sketch, often_keys, often_parts, more = shared.value
         for batch in small_batches(batches):
             data, bounds = text_buffers(batch.column(1))
             row, place, first, count, keys, again = anchors(data, bounds, length)
@@ -311,14 +325,13 @@ def _suffixes(rows: DataFrame, keys: DataFrame, length: int) -> DataFrame:
                 for i, j, own in zip(np.searchsorted(row, np.arange(len(listed))), np.searchsorted(row, np.arange(len(listed)), "right"), listed, strict=True):
                     known[i:j] = np.isin(keys[i:j].view(np.int64), np.asarray(own.values))
             else:
-                bit = keys >> np.uint64(64 - SKETCH_BITS)
-                known = (sketch[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+                known = _marked(sketch, keys)
             known &= ~again
-            row, place, first, count, keys = row[known], place[known], first[known], count[known], keys[known].view(np.int64)
-            parts = np.ones(len(row), np.int32)
+            row, place, first, count, keys = row[known], place[known], first[known], count[known], keys[known]
+            parts = np.where(_marked(more, keys), more_parts, 1).astype(np.int32)
             if len(often_keys):
-                at = np.minimum(np.searchsorted(often_keys, keys), len(often_keys) - 1)
-                parts = np.where(often_keys[at] == keys, often_parts[at], 1).astype(np.int32)
+                at = np.minimum(np.searchsorted(often_keys, keys.view(np.int64)), len(often_keys) - 1)
+                parts = np.where(often_keys[at] == keys.view(np.int64), often_parts[at], parts).astype(np.int32)
             ids = np.asarray(batch.column(0))[row]
             start, middle, end = (bounds[row] + x for x in (first, place, first + count + length - 1))
             for i in range(0, len(row), 8192):

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
+#: Queries that meet a block at once; every further part needs another copy of all blocks.
+QUERY_ROWS = 1 << 16
 
 
 def finite_vectors(vectors: DataFrame, nonzero: bool = False) -> DataFrame:
@@ -28,13 +30,13 @@ def finite_vectors(vectors: DataFrame, nonzero: bool = False) -> DataFrame:
     return kept.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def blocks_for(rows: int) -> int:
-    return max(1, -(-rows // BLOCK_ROWS))
+def blocks_for(rows: int, size: int = BLOCK_ROWS) -> int:
+    return max(1, -(-rows // size))
 
 
-def block_of(rows: int) -> Column:
-    """A block number that spreads ``rows`` ids over blocks of about ``BLOCK_ROWS``."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks_for(rows))).cast("int")
+def block_of(rows: int, size: int = BLOCK_ROWS) -> Column:
+    """A block number that spreads ``rows`` ids over blocks of about ``size``."""
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks_for(rows, size))).cast("int")
 
 
 def matrix(column: pa.ChunkedArray, kind: type, width: int = 0) -> np.ndarray:
@@ -53,9 +55,9 @@ def matrix(column: pa.ChunkedArray, kind: type, width: int = 0) -> np.ndarray:
 def meet(blocks: DataFrame, rows: int, queries: DataFrame, query_rows: int,
          search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``search`` on every pair of a block (``rows`` rows by ``shard``) and a bounded part of the queries."""
-    parts = blocks_for(query_rows)
+    parts = blocks_for(query_rows, QUERY_ROWS)
     left = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    right = queries.withColumn("part", block_of(query_rows)).withColumn(
+    right = queries.withColumn("part", block_of(query_rows, QUERY_ROWS)).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks_for(rows) - 1))))
     return left.groupBy("shard", "part").cogroup(right.groupBy("shard", "part")).applyInArrow(search, schema)
 

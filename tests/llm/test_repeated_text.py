@@ -56,8 +56,12 @@ def test_very_common_passage_is_compared_in_parts(spark, monkeypatch):
     assert {r["doc_id"]: tuple(r)[1:] for r in result} == brute_force(rows, 100)
 
 
-def test_common_line_before_different_texts_never_meets_in_one_group(spark, monkeypatch):
+@pytest.mark.parametrize("most_common", [100_000, 2])
+@pytest.mark.parametrize("sketch_bits", [27, 4])
+def test_common_line_before_different_texts_never_meets_in_one_group(spark, monkeypatch, most_common, sketch_bits):
     monkeypatch.setattr(repeated_text, "TOGETHER", 8)
+    monkeypatch.setattr(repeated_text, "MOST_COMMON", most_common)
+    monkeypatch.setattr(repeated_text, "SKETCH_BITS", sketch_bits)
     largest, repeats = [], repeated_text._repeats
 
     def watched(suffixes, length):

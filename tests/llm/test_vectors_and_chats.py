@@ -50,8 +50,7 @@ def test_graph_search_recall_and_distances(spark):
 def test_few_or_no_vectors(spark):
     for search in (top_inner_products, nearest_neighbours):
         few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0])], VECTORS)
-        assert [(r["rank"], r["vec_id"]) for r in search(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)] or \
-            search is top_inner_products
+        assert [(r["rank"], r["vec_id"]) for r in search(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)]
         assert search(few.where("vec_id = 0"), F.col("vec_id") == 0).count() == 0
         assert search(few.limit(0), F.col("vec_id") == 0).count() == 0
 
