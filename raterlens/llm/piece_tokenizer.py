@@ -29,13 +29,13 @@ from raterlens.llm.text_arrays import chunks, mix, text_buffers
 
 SPACE = 0x2581
 #: Characters that are hashed at a time, and cells of the word matrices that advance together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 CELLS = 1 << 18
 MERGED = 1
 BYTE = 6
 NEVER = np.iinfo(np.int64).max
 CACHE_BITS = 20
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 _BASE = np.uint64(0xD1B54A32D192ED03)
 
 
