@@ -28,8 +28,10 @@ from sentencepiece import sentencepiece_model_pb2
 from raterlens.llm.text_arrays import chunks, mix, text_buffers
 
 SPACE = 0x2581
-#: Characters that are hashed at a time, and cells of the word matrices that advance together.
-BLOCK = 1 << 18
+#: Characters whose new words are encoded together, characters that are hashed at a time,
+#: and cells of the word matrices that advance together.
+BLOCK = 1 << 20
+HASHED = 1 << 17
 CELLS = 1 << 18
 MERGED = 1
 BYTE = 6
@@ -289,8 +291,12 @@ class Encoder:
 
     def _block(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the words that make up the block, and how many each has."""
-        running = _running(codes)
-        hashes = _span_hash(running[starts], running[starts + sizes], starts, len(codes))
+        parts = []
+        for i, j in chunks(np.append(starts, len(codes)), HASHED):
+            low, high = starts[i:j] - starts[i], starts[i:j] + sizes[i:j] - starts[i]
+            running = _running(codes[starts[i]:starts[i] + high[-1]])
+            parts.append(_span_hash(running[low], running[high], low, len(running) - 1))
+        hashes = np.concatenate(parts)
         words, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = self._remember(words, codes, starts[first], sizes[first])
         each = self.seen_count[at][inverse]
