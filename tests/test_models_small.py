@@ -99,3 +99,30 @@ def test_boosting_loss_falls(learnable):
         p /= p.sum(axis=1, keepdims=True)
         losses.append(-np.mean(np.log(p[np.arange(len(y)), y])))
     assert losses[0] > losses[1] > losses[2]
+
+
+@pytest.mark.parametrize("family", mdl.FAMILIES)
+def test_counted_rows_teach_the_same_as_repeated_ones(learnable, family):
+    coarse = learnable.select("cluster", F.transform("scaled", lambda v: F.round(v)).alias("scaled"))
+    counted = coarse.groupBy("scaled", "cluster").agg(F.count("*").alias("n")).withColumn("point", F.concat_ws(" ", "scaled"))
+    assert counted.count() < coarse.count() / 3
+    models = [mdl.fit_model(family, coarse, ["a", "b", "c"]), mdl.fit_model(family, counted, ["a", "b", "c"], weight="n")]
+    first, second = ({(r["point"], r["predicted"]) for r in mdl.predict(m, counted, ["point"]).collect()} for m in models)
+    assert first == second
+    assert dict(mdl.importances(models[0])) == pytest.approx(dict(mdl.importances(models[1])))
+
+
+def test_forest_of_very_many_rows(spark):
+    """Billions of equal rows, and classes that alternate along one feature: more splits than one level each can make."""
+    rows = [([float(i), 0.0], i % 2, 10 ** 9) for i in range(80)] + [([5.0, 0.0], 0, 10)]
+    train = spark.createDataFrame(rows, "scaled array<double>, cluster int, n long")
+    fitted = mdl.fit_model("random_forest", train, ["a", "b"], weight="n")
+    assert _accuracy(mdl.predict(fitted, train.where("n > 10"), ["cluster"])) == 1
+    assert dict(mdl.importances(fitted)) == pytest.approx({"a": 1, "b": 0})
+
+
+def test_forest_of_many_different_rows(spark, tmp_path, learnable, monkeypatch):
+    monkeypatch.setattr(mdl, "MOST_DISTINCT", 100)
+    train, test = (learnable.filter(F.col("split") == part) for part in ("train", "test"))
+    mdl.save_model(spark, mdl.fit_model("random_forest", train, ["a", "b", "c"]), str(tmp_path))
+    assert _accuracy(mdl.predict(mdl.load_model(spark, str(tmp_path)), test, ["cluster"])) > 0.6
