@@ -41,8 +41,11 @@ def test_feature_importance_ranks(spark, sf0001):
         assert all((a["importance"], b["feature"]) >= (b["importance"], a["feature"]) for a, b in zip(part, part[1:]))
 
 
-def test_reloaded_models_predict_the_same(spark, sf0001):
-    rows = mdl.model_persistence(spark, sf0001).collect()
+def test_reloaded_models_predict_the_same(spark, sf0001, capsys):
+    found = mdl.model_persistence(spark, sf0001)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out  # such joins of all models met in one task
+    rows = found.collect()
     assert rows and all(r["predicted"] == r["reloaded_predicted"] for r in rows)
     assert {r["model"] for r in rows} == {"logistic_regression", "random_forest", "xgboost", "lightgbm"}
 
