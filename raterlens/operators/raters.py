@@ -59,7 +59,8 @@ def emotion_agreement(ann: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) ->
     rest is null.
     """
     names = bit_names(taxonomy)
-    votes = rater_choices(ann, taxonomy).groupBy(ITEM).agg(
+    # Dealt out by item first: before that, a task would hold wide sums for nearly every rating.
+    votes = rater_choices(ann, taxonomy).select(ITEM, "labels").repartition(ITEM).groupBy(ITEM).agg(
         F.count("*").alias("n"), *[F.sum(_bit("labels", i)).alias(f"v{i}") for i in range(len(names))]).where("n > 1")
     n = F.col("n")
 
