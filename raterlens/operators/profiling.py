@@ -278,7 +278,8 @@ def quality_report(
         F.count_if(null_label).alias("null_label_rows"),
         F.count_if(bad).alias("bad_indicator_rows"),
     )
-    distinct_rows = ann.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    # Dealt out by item first: few rows are copies, so tasks that read the table would hold nearly all of theirs.
+    distinct_rows = ann.repartition(ITEM).distinct().agg(F.count(F.lit(1)).alias("_d"))
     rater_pairs = ann.groupBy(ITEM, "rater_id").agg(F.count(F.lit(1)).alias("_c")).agg(
         F.count(F.lit(1)).alias("_p")
     )
