@@ -126,3 +126,17 @@ def test_forest_of_many_different_rows(spark, tmp_path, learnable, monkeypatch):
     train, test = (learnable.filter(F.col("split") == part) for part in ("train", "test"))
     mdl.save_model(spark, mdl.fit_model("random_forest", train, ["a", "b", "c"]), str(tmp_path))
     assert _accuracy(mdl.predict(mdl.load_model(spark, str(tmp_path)), test, ["cluster"])) > 0.6
+
+
+def test_forest_in_a_session_without_arrow(spark, tmp_path, learnable):
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        fitted = mdl.fit_model("random_forest", learnable, ["a", "b", "c"])
+        mdl.save_model(spark, fitted, str(tmp_path))
+        loaded = mdl.load_model(spark, str(tmp_path))
+        assert _accuracy(mdl.predict(fitted, learnable, ["cluster"])) == _accuracy(mdl.predict(loaded, learnable, ["cluster"])) > 0.9
+        assert mdl.importances(fitted) == mdl.importances(loaded)
+    finally:
+        spark.conf.set(setting, before)
