@@ -1,11 +1,13 @@
 """Cleaning, likely true emotions and community profiles on small tables made up for the tests."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from raterlens.operators import cleaning
 from raterlens.operators import truth as tru
+from raterlens.session import checkpoint_root
 from raterlens.sources.tables import RATINGS_SCHEMA
 from raterlens.taxonomy import EMOTIONS
 from rows import rating
@@ -79,3 +81,13 @@ def test_estimates_equal_a_plain_version(spark):
         expected |= {(i, name): (len(v), sum(v.values()), pytest.approx(estimate[i], abs=1e-9)) for i, v in votes.items() if any(v.values())}
     assert {(r["comment_id"], r["label"]): (r["n_raters"], r["n_chose"], r["probability"]) for r in found} == expected
     assert tru.estimate_true_emotions(table(spark, []).withColumnRenamed("id", "comment_id")).count() == 0
+
+
+def test_more_rounds_store_no_more(spark):
+    stored = Path(checkpoint_root(spark).removeprefix("file:"))
+    ratings = table(spark, [rating(f"i{i % 7}", "g", i % 3, ["joy"] if i % 2 else []) for i in range(20)]).withColumnRenamed("id", "comment_id")
+    files = [len(list(stored.rglob("part-*"))) if stored.exists() else 0]
+    for rounds in (1, 3):
+        assert tru.estimate_true_emotions(ratings, rounds=rounds).count() > 0
+        files.append(len(list(stored.rglob("part-*"))))
+    assert files[2] - files[1] == files[1] - files[0] > 0
