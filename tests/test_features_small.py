@@ -1,6 +1,7 @@
 """Item features on small hand-made items with known answers."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from raterlens.functions.text import word_len
 from raterlens.operators import features as feat
 from raterlens.operators import inspection as insp
 from raterlens.operators.clustering import group_vectors
+from raterlens.taxonomy import Taxonomy
 from rows import rating, ratings_frame
 
 ROWS = [
@@ -105,6 +107,27 @@ def test_features_ignore_partitioning(spark):
     assert one == many
 
 
+def test_more_labels_than_one_number_has_bits(spark):
+    """150 labels made up for the test: item x has one rater for 0-99 and one for 50-149, item y one for all."""
+    labels = tuple(f"label{i}" for i in range(150))
+    taxonomy = Taxonomy(labels, {"positive": labels[:60], "negative": labels[60:130], "ambiguous": labels[130:]}, "")
+    rows = [("x", "g", False, *[int(i < 100) for i in range(150)]), ("x", "g", True, *[int(i >= 50) for i in range(150)]), ("y", "g", False, *[1] * 150)]
+    found = {r["comment_id"]: r for r in feat.item_features(spark.createDataFrame(rows, ["comment_id", "subreddit", "example_very_unclear", *labels]), taxonomy).collect()}
+    assert [found[i]["multi_label_count"] for i in "xy"] == [150, 150]
+    assert [found[i]["annotator_disagreement_score"] for i in "xy"] == [pytest.approx(100 / 150), 0]
+    shares = [60 / 150, 70 / 150, 20 / 150]
+    assert found["x"]["valence_mixing"] == pytest.approx(-sum(p * math.log2(p) for p in shares), abs=1e-6)
+    assert (found["x"]["unclear_fraction"], found["y"]["unclear_fraction"]) == (0.5, 0)
+
+
+def test_item_features_move_few_columns(spark):
+    """Sums for each label would move with every item."""
+    plan = feat.item_features(ratings_frame(spark, ROWS))._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search("_v_|sum.*joy", plan)
+    window = next(line for line in plan.splitlines() if "Window" in line)
+    assert window.count("windowspecdefinition") <= 4
+
+
 def test_item_features_plan_is_jvm_only(spark):
     ann = ratings_frame(spark, ROWS)
     plan = feat.item_features(ann)._jdf.queryExecution().executedPlan().toString()

@@ -31,3 +31,5 @@ def test_split_and_folds_follow_the_hash_order(spark):
         before += quotas[c]
     assert {r["comment_id"]: r["split"] for r in split.collect()} == expected
     assert {r["comment_id"]: r["fold"] for r in smp.stratified_folds(split).collect()} == folds
+    together = smp.split_with_folds(matrix, 0.75).collect()  # one ranking for both
+    assert {r["comment_id"]: (r["split"], r["fold"]) for r in together} == {item: (part, folds.get(item)) for item, part in expected.items()}
