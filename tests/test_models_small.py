@@ -140,3 +140,18 @@ def test_forest_in_a_session_without_arrow(spark, tmp_path, learnable):
         assert mdl.importances(fitted) == mdl.importances(loaded)
     finally:
         spark.conf.set(setting, before)
+
+
+def test_all_families_read_their_training_rows_once(spark, learnable):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    train = learnable.select("scaled", "cluster").mapInPandas(counted, "scaled array<double>, cluster int")
+    fitted = mdl.fit_models(mdl.FAMILIES, {"all": train}, {"all": ["a", "b", "c"]})
+    assert read.value == 600
+    assert set(fitted) == {("all", family) for family in mdl.FAMILIES}
+    assert all(_accuracy(mdl.predict(model, learnable, ["cluster"])) > 0.8 for model in fitted.values())
